@@ -9,13 +9,20 @@ Catalyst expressions.
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Ship this module's functions by value with the UDFs that use them, so
+# executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_text(text: str | None, ensure_ascii: bool) -> str | None:
     """Key-sorted compact JSON of ``text``, or None when it is not JSON."""

@@ -58,8 +58,14 @@ def parse_payload(text: Column, paths: Iterable[str], array_paths: Iterable[str]
     return F.from_json(text, payload_schema(paths, array_paths), {"mode": "PERMISSIVE"})
 
 
-def at(parsed: Column, path: str) -> Column:
-    """Value at a dotted path of a column produced by :func:`parse_payload`."""
+def at(parsed: Column | str, path: str) -> Column:
+    """Value at a dotted path of a column produced by :func:`parse_payload`.
+
+    Pass the parsed column's name to build the whole nested reference in one
+    call instead of one call per path segment.
+    """
+    if isinstance(parsed, str):
+        return F.col(".".join(f"`{part}`" for part in [parsed, *path.split(".")]))
     column = parsed
     for part in path.split("."):
         column = column.getField(part)

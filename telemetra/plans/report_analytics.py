@@ -347,3 +347,30 @@ def repository_pr_activity(repositories: DataFrame, start: date = DEFAULT_START,
         "pull_requests_created", "pull_requests_reviewed", "pull_requests_merged",
         "pull_requests_created_by_copilot", "pull_requests_reviewed_by_copilot", "median_minutes_to_merge",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``report_responses`` table for
+# :func:`report_coverage_gaps` with the default ``as_of``.
+COVERAGE_GAPS_SQL = """
+WITH enterprises AS (SELECT DISTINCT enterprise_slug FROM report_responses),
+slots AS (
+  SELECT 'billing' AS source, t.report_type, DATE '2026-08-31' - CAST(d.back AS INTEGER) AS report_day
+  FROM (VALUES ('ai_credit'), ('premium_request')) t(report_type), range(1, 8) d(back)
+  UNION ALL
+  SELECT 'usage', t.report_type, DATE '2026-08-31' - CAST(d.back AS INTEGER)
+  FROM (VALUES ('enterprise'), ('users'), ('repositories'), ('user_teams')) t(report_type), range(4, 11) d(back)
+),
+observed AS (
+  SELECT enterprise_slug, source, report_type, TRY_CAST(report_day AS DATE) AS report_day,
+         count(*) AS collections, max(TRY_CAST(collection_date AS DATE)) AS latest_collection_date
+  FROM report_responses
+  GROUP BY 1, 2, 3, 4
+)
+SELECT e.enterprise_slug, s.source, s.report_type, s.report_day,
+       coalesce(o.collections, 0) AS collections, o.latest_collection_date,
+       coalesce(o.collections, 0) = 0 AS missing
+FROM enterprises e, slots s
+LEFT JOIN observed o
+  ON o.enterprise_slug = e.enterprise_slug AND o.source = s.source
+ AND o.report_type = s.report_type AND o.report_day = s.report_day
+"""

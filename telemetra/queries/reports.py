@@ -76,7 +76,7 @@ def user_team_memberships_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_quarantined_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_quarantine(labelled_reports(spark, root))
+    return R.report_quarantine(labelled_reports(spark, root)).select(*R.QUARANTINE_COLUMNS)
 
 
 # -- questions ----------------------------------------------------------------

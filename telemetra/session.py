@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    # Skip capturing a Python call site for every Column built (a static setting).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
