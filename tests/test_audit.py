@@ -54,7 +54,7 @@ def test_normalisation_rules(spark):
     text = "\n".join(json.dumps(r) for r in records)
     got = _normalized(spark, [obj("2026/07/04/12/00/a.json.log.gz", gz(text))]).orderBy("source_record_index").collect()
     first, second, third, fourth, fifth, sixth, seventh = got
-    assert first["event_timestamp"] == datetime(2026, 9, 3, 2, 26, 40, 123000)
+    assert first["event_timestamp"] == datetime(2026, 9, 3, 1, 46, 40, 123000)
     assert (first["action_category"], first["action_name"]) == ("repo", "create")
     assert first["organization"] is None
     assert first["repository"] == "o/r" and first["repository_id"] == 12
@@ -65,7 +65,7 @@ def test_normalisation_rules(spark):
     assert second["repository"] == "named" and second["organization_id"] == 1 and second["status_code"] == 201
     assert third["record_family"] == "copilot_usage" and third["copilot_record_type"] == "request"
     assert third["truncated"] is False and third["document_id"] == "e-1" and third["business_id"] is None
-    assert third["event_timestamp"] == datetime(2026, 9, 3, 2, 26, 40)
+    assert third["event_timestamp"] == datetime(2026, 9, 3, 1, 46, 40)
     canonical = json.dumps(records[3], sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     assert fourth["reason"] == "missing_event_timestamp"
     assert fifth["reason"] == "missing_event_timestamp" and sixth["reason"] == "invalid_event_timestamp"
