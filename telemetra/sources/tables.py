@@ -84,12 +84,12 @@ def upsert(
     keys = incoming.select(key)
     moved_from = stored.join(keys, key, "left_semi").select(partition)
     affected = incoming.select(partition).union(moved_from).distinct()
-    kept = stored.join(affected, partition, "left_semi").join(keys, key, "left_anti")
-    merged = stage(kept.unionByName(incoming))
+    kept = stored.join(affected, partition, "left_semi").join(keys, key, "left_anti").select(*columns)
+    merged = stage(kept.unionByName(incoming).select(*columns))
     days = [r[0] for r in affected.collect()]
     if not days:
         return
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    merged.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
     remaining = {r[0] for r in merged.select(partition).distinct().collect()}
     for day in days:
         if day not in remaining:
