@@ -89,7 +89,7 @@ def upsert(
     days = [r[0] for r in affected.collect()]
     if not days:
         return
-    merged.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    _overwrite_partitions(merged.select(*columns), table)
     remaining = {r[0] for r in merged.select(partition).distinct().collect()}
     for day in days:
         if day not in remaining:
@@ -97,6 +97,21 @@ def upsert(
     spark.catalog.refreshTable(table)
 
 
+def _overwrite_partitions(frame: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``frame`` (dynamic overwrite for this write)."""
+    spark = frame.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, "dynamic")
+    try:
+        frame.write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
+
+
 def newer_snapshot(collection_date: str = "collection_date", collected_at: str = "collected_at") -> Column:
     """An incoming report row wins if its collection is later, or the same day and not older."""
     stored_date, stored_at = F.col(f"_stored_{collection_date}"), F.col(f"_stored_{collected_at}")
