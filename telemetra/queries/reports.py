@@ -8,6 +8,7 @@ from telemetra.operators import reports as R
 from telemetra.plans import report_analytics as A
 from telemetra.plans import report_dashboards as D
 from telemetra.sources import raw
+from telemetra.sources.tables import stage
 
 
 def billing_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +147,8 @@ def customization_breadth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_usage_daily(spark: SparkSession, root: str) -> DataFrame:
-    labelled = labelled_reports(spark, root, billing=False)
+    # Two silver tables come from the same labelled rows: stage them once.
+    labelled = stage(labelled_reports(spark, root, billing=False))
     return A.team_usage_daily(R.user_team_memberships_daily(labelled), R.user_usage_daily(labelled))
 
 

@@ -28,6 +28,7 @@ from telemetra.queries import reports as report_queries
 from telemetra.queries import webhooks as webhook_queries
 from telemetra.session import checkpoint_dir
 from telemetra.sources import raw
+from telemetra.sources.tables import stage
 
 
 def fresh_database(spark: SparkSession, prefix: str) -> str:
@@ -94,18 +95,19 @@ def quarantine_breaches(spark: SparkSession, root: str) -> DataFrame:
     audit_rejects = audit_queries.audit_quarantine_records(spark, root).select(
         F.lit("audit").alias("feed"), F.col("quarantined_at").alias("ts")
     )
-    report_rejects = R.report_quarantine(report_queries.labelled_reports(spark, root)).select(
+    report_rejects = R.report_quarantine(stage(report_queries.labelled_reports(spark, root))).select(
         F.lit("report").alias("feed"), F.col("collected_at").alias("ts")
     )
     return H.breach_windows(webhook_rejects.unionByName(audit_rejects).unionByName(report_rejects))
 
 
 def lake_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    events = webhook_queries.canonical_with(spark, root, tuple(webhook_job.FAMILY_TABLES))
+    # Several checks read each refined frame: stage each once.
+    events = stage(webhook_queries.canonical_with(spark, root, tuple(webhook_job.FAMILY_TABLES)))
     families = {name: W.family_table(events, name) for name in ("workflow_runs", "pull_requests")}
-    labelled = report_queries.labelled_reports(spark, root)
+    labelled = stage(report_queries.labelled_reports(spark, root))
     silver = {name: (key, build(labelled)) for name, (key, build) in R.SILVER_TABLES.items()}
-    normalized = audit_queries.normalized(spark, root)
+    normalized = stage(audit_queries.normalized(spark, root))
     pages = raw.roster_pages(spark, root)
     return H.quality_checks(
         raw.webhook_deliveries(spark, root), events, families, AU.bronze_rows(normalized), AU.quarantine_rows(normalized),

@@ -9,6 +9,7 @@ from telemetra.plans import webhook_activity as A
 from telemetra.plans import webhook_bronze as B
 from telemetra.plans import webhook_dashboards as D
 from telemetra.sources import raw
+from telemetra.sources.tables import stage
 
 
 def _bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +33,8 @@ def webhook_canonical_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def webhook_quarantined_events(spark: SparkSession, root: str) -> DataFrame:
-    labelled = W.label_deliveries(_bronze(spark, root))
+    # Invalid rows and conflicts both come from the labelled rows: stage them once.
+    labelled = stage(W.label_deliveries(_bronze(spark, root)))
     return W.batch_quarantine(labelled, W.split_batch(labelled))
 
 
@@ -109,7 +111,7 @@ def webhook_month_sample(spark: SparkSession, root: str) -> DataFrame:
 # -- silver questions -------------------------------------------------------
 
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    labelled = W.label_deliveries(_bronze(spark, root))
+    labelled = stage(W.label_deliveries(_bronze(spark, root)))
     split = W.split_batch(labelled)
     return A.delivery_reconciliation(split.canonical, W.batch_quarantine(labelled, split))
 
