@@ -15,7 +15,7 @@ from telemetra.sources import raw
 
 def normalized(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded record with its typed columns and reason (null when it normalises)."""
-    return AU.normalize_records(AU.decode_objects(raw.audit_objects(spark, root)))
+    return AU.normalize_records(AU.decode_objects(raw.spread(raw.audit_objects(spark, root))))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +23,7 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
-    return AU.raw_scan(raw.audit_objects(spark, root))
+    return AU.raw_scan(raw.spread(raw.audit_objects(spark, root)))
 
 
 def usage_metadata(spark: SparkSession, root: str) -> DataFrame:

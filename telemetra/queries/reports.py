@@ -12,11 +12,11 @@ from telemetra.sources.tables import stage
 
 
 def billing_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return R.billing_bronze(raw.report_responses(spark, root))
+    return R.billing_bronze(raw.spread(raw.report_responses(spark, root)))
 
 
 def usage_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return R.usage_bronze(raw.report_responses(spark, root), raw.usage_report_lines(spark, root))
+    return R.usage_bronze(raw.report_responses(spark, root), raw.spread(raw.usage_report_lines(spark, root)))
 
 
 def labelled_reports(spark: SparkSession, root: str, billing: bool = True, usage: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_with(spark: SparkSession, root: str, families: tuple[str, ...] = ()) -> DataFrame:
     """Canonical events, carrying typed columns of the named family tables."""
-    labelled = W.label_deliveries(_bronze(spark, root), families=families)
+    labelled = W.label_deliveries(raw.spread(_bronze(spark, root)), families=families)
     return W.split_batch(labelled).canonical
 
 
@@ -34,7 +34,7 @@ def webhook_canonical_events(spark: SparkSession, root: str) -> DataFrame:
 
 def webhook_quarantined_events(spark: SparkSession, root: str) -> DataFrame:
     # Invalid rows and conflicts both come from the labelled rows: stage them once.
-    labelled = stage(W.label_deliveries(_bronze(spark, root)))
+    labelled = stage(W.label_deliveries(raw.spread(_bronze(spark, root))))
     return W.batch_quarantine(labelled, W.split_batch(labelled))
 
 
@@ -111,7 +111,7 @@ def webhook_month_sample(spark: SparkSession, root: str) -> DataFrame:
 # -- silver questions -------------------------------------------------------
 
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    labelled = stage(W.label_deliveries(_bronze(spark, root)))
+    labelled = stage(W.label_deliveries(raw.spread(_bronze(spark, root))))
     split = W.split_batch(labelled)
     return A.delivery_reconciliation(split.canonical, W.batch_quarantine(labelled, split))
 

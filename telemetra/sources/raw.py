@@ -84,3 +84,17 @@ def usage_report_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "roster_pages")
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before per-row heavy work, only when the scan is narrow.
+
+    A large lake is read as many file splits, so this returns the frame
+    unchanged; a scan of fewer splits than the default parallelism (a single
+    small file, for example) is round-robin repartitioned so that JSON
+    parsing or object decoding is not left to one task.
+    """
+    parallelism = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < parallelism:
+        return frame.repartition(parallelism)
+    return frame
