@@ -43,12 +43,12 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
 
 def webhook_silver_batch(spark: SparkSession, root: str) -> DataFrame:
     database = fresh_database(spark, "webhooks")
-    return webhook_job.refine(raw.webhook_deliveries(spark, root), database)
+    return webhook_job.refine(raw.spread(raw.webhook_deliveries(spark, root)), database)
 
 
 def webhook_silver_backfill(spark: SparkSession, root: str) -> DataFrame:
     database = fresh_database(spark, "webhooks")
-    return webhook_job.backfill(raw.webhook_deliveries(spark, root), database, date(2026, 6, 1), date(2026, 8, 31))
+    return webhook_job.backfill(raw.spread(raw.webhook_deliveries(spark, root)), database, date(2026, 6, 1), date(2026, 8, 31))
 
 
 def webhook_envelope_capture(spark: SparkSession, root: str) -> DataFrame:
@@ -71,14 +71,14 @@ def report_silver_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_bronze_normalize(spark: SparkSession, root: str) -> DataFrame:
-    objects = raw.audit_objects(spark, root)
+    objects = raw.spread(raw.audit_objects(spark, root))
     folder = fresh_folder(spark, "audit")
     bronze, quarantine = audit_job.normalize(objects, f"{folder}/bronze", f"{folder}/quarantine")
     return audit_job.run_counts(objects, bronze, quarantine)
 
 
-def audit_object_replay(spark: SparkSession, root: str, prefix: str = "2026/06/01/") -> DataFrame:
-    selected = audit_job.select_replay(raw.audit_objects(spark, root), prefix=prefix)
+def audit_object_replay(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    selected = audit_job.select_replay(raw.spread(raw.audit_objects(spark, root)), prefix=prefix)
     folder = fresh_folder(spark, "audit-replay")
     bronze, quarantine = audit_job.normalize(selected, f"{folder}/bronze", f"{folder}/quarantine")
     return audit_job.replay_summary(selected, bronze, quarantine)

@@ -79,8 +79,12 @@ def upsert(
     if keep_incoming is not None:
         prior = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns])
         decided = incoming.join(prior, incoming[key] == prior[f"_stored_{key}"], "left")
-        incoming = decided.where(F.col(f"_stored_{key}").isNull() | keep_incoming).select(*columns)
-    incoming = stage(incoming)
+        # Computed from the table about to be overwritten: freeze it first.
+        incoming = stage(decided.where(F.col(f"_stored_{key}").isNull() | keep_incoming).select(*columns))
+    if stored.isEmpty():
+        _overwrite_partitions(incoming, table, partition)
+        spark.catalog.refreshTable(table)
+        return
     keys = incoming.select(key)
     moved_from = stored.join(keys, key, "left_semi").select(partition)
     affected = incoming.select(partition).union(moved_from).distinct()
@@ -89,7 +93,7 @@ def upsert(
     days = [r[0] for r in affected.collect()]
     if not days:
         return
-    _overwrite_partitions(merged.select(*columns), table)
+    _overwrite_partitions(merged.select(*columns), table, partition)
     remaining = {r[0] for r in merged.select(partition).distinct().collect()}
     for day in days:
         if day not in remaining:
@@ -97,9 +101,15 @@ def upsert(
     spark.catalog.refreshTable(table)
 
 
-def _overwrite_partitions(frame: DataFrame, table: str) -> None:
-    """Replace only the partitions present in ``frame`` (dynamic overwrite for this write)."""
+def _overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
+    """Replace only the partitions present in ``frame`` (dynamic overwrite for this write).
+
+    The rows are rebalanced on the partition column first: adaptive execution
+    then sizes the write tasks by bytes, so small days are written as few
+    files and a large day is still split over several tasks.
+    """
     spark = frame.sparkSession
+    frame = frame.hint("rebalance", partition)
     setting = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(setting, None)
     spark.conf.set(setting, "dynamic")

@@ -12,7 +12,7 @@ from telemetra.jobs import reports as report_job
 from telemetra.jobs import webhooks as webhook_job
 from telemetra.operators import reports as R
 from telemetra.operators import webhooks as W
-from telemetra.sources.raw import AUDIT_OBJECTS, WEBHOOK_DELIVERIES
+from telemetra.sources.raw import AUDIT_OBJECTS, WEBHOOK_DELIVERIES, with_file_lineage
 
 BILLING_SNAPSHOT_SCHEMA = (
     "collection_id string, collection_date string, collected_at timestamp, enterprise_slug string, report_day string, "
@@ -44,7 +44,9 @@ def webhook_silver(
 ) -> StreamingQuery:
     """Refine bronze webhook files as they arrive; the events table is the dedup state."""
     webhook_job.ensure_tables(spark, database)
-    stream = spark.readStream.schema(WEBHOOK_DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = with_file_lineage(
+        spark.readStream.schema(WEBHOOK_DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         webhook_job.refine(batch, database, run_id, now)
