@@ -45,7 +45,8 @@ def webhook_silver(
     """Refine bronze webhook files as they arrive; the events table is the dedup state."""
     webhook_job.ensure_tables(spark, database)
     stream = with_file_lineage(
-        spark.readStream.schema(WEBHOOK_DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        spark.readStream.schema(WEBHOOK_DELIVERIES).option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true").parquet(source)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +67,10 @@ def report_silver(
     """
     queries = []
     for name, source, schema in (("billing", billing_source, BILLING_SNAPSHOT_SCHEMA), ("usage", usage_source, USAGE_SNAPSHOT_SCHEMA)):
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).json(source)
+        stream = (
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").json(source)
+        )
 
         def handle(batch: DataFrame, batch_id: int, feed: str = name) -> None:
             if feed == "billing":
@@ -84,7 +88,10 @@ def audit_bronze(
     spark: SparkSession, source: str, bronze_path: str, quarantine_path: str, checkpoint: str, files_per_batch: int = 16
 ) -> StreamingQuery:
     """Normalise audit objects as they land; bronze and quarantine are appended per batch (at least once)."""
-    stream = spark.readStream.schema(AUDIT_OBJECTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = (
+        spark.readStream.schema(AUDIT_OBJECTS).option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true").parquet(source)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         audit_job.normalize(batch, bronze_path, quarantine_path)
