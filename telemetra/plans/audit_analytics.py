@@ -142,17 +142,21 @@ CANONICAL_AUDIT_COLUMNS = (
 )
 
 
-def canonical_events(bronze: DataFrame) -> DataFrame:
-    """One row per audit document id; ids with conflicting payloads are set aside."""
+def canonical_events(bronze: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per audit document id; ids with conflicting payloads are set aside.
+
+    ``extra_columns`` are carried from the kept row as well.
+    """
+    carried = [*CANONICAL_AUDIT_COLUMNS, *extra_columns]
     audit = bronze.where(F.col("record_family") == "audit")
     grouped = audit.groupBy("document_id").agg(
         F.min("payload_sha256").alias("_min_sha"),
         F.max("payload_sha256").alias("_max_sha"),
         F.count(F.lit(1)).alias("occurrences"),
-        F.max_by(F.struct(*CANONICAL_AUDIT_COLUMNS), F.struct("normalized_at", "source_object_key", "source_record_index")).alias("_row"),
+        F.max_by(F.struct(*carried), F.struct("normalized_at", "source_object_key", "source_record_index")).alias("_row"),
     )
     return grouped.where(F.col("_min_sha") == F.col("_max_sha")).select(
-        "document_id", *[F.col(f"_row.{c}").alias(c) for c in CANONICAL_AUDIT_COLUMNS], "occurrences"
+        "document_id", *[F.col(f"_row.{c}").alias(c) for c in carried], "occurrences"
     )
 
 
@@ -194,3 +198,19 @@ def privileged_changes_near_merge(
         "repository_id", "repository", "document_id", "event_timestamp", "action", "actor",
         "pull_request_id", "merged_at", (gap / 3600.0).alias("hours_from_merge"),
     )
+
+
+def daily_rollup(bronze: DataFrame) -> DataFrame:
+    """Per UTC event day, organisation and action category over canonical audit events.
+
+    Each document counts once (its latest copy); documents whose copies carry
+    different payloads are set aside, as in :func:`canonical_events`.
+    """
+    rows = canonical_events(bronze, ("action_category", "actor_is_bot", "operation_type"))
+    return rows.groupBy(F.to_date("event_timestamp").alias("event_day"), "organization", "action_category").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("actor").alias("distinct_actors"),
+        F.countDistinct("repository").alias("distinct_repositories"),
+        F.count_if(F.coalesce(F.col("actor_is_bot"), F.lit(False))).alias("bot_events"),
+        F.count_if(F.col("operation_type").isin("create", "modify", "remove")).alias("changes"),
+    )

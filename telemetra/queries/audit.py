@@ -126,3 +126,7 @@ def dash_audit_operations(spark: SparkSession, root: str) -> DataFrame:
 
 def dash_audit_delay(spark: SparkSession, root: str) -> DataFrame:
     return D.delay(bronze(spark, root))
+
+
+def audit_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_rollup(bronze(spark, root))

@@ -197,3 +197,7 @@ def dash_job_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def dash_job_queue_wait(spark: SparkSession, root: str) -> DataFrame:
     return D.job_queue_wait(family(spark, root, "workflow_jobs"))
+
+
+def workflow_job_labels(spark: SparkSession, root: str) -> DataFrame:
+    return A.workflow_job_labels(family(spark, root, "workflow_jobs"))

@@ -99,3 +99,33 @@ def test_raw_scan_reads_first_value_per_line(spark):
         (None, None, "a", None), (5, "d", None, None)
     ]
     assert (got[0]["year"], got[0]["minute"]) == ("2026", "05")
+
+
+def test_daily_rollup_counts_each_document_once(spark):
+    from telemetra.plans.audit_analytics import daily_rollup
+
+    base = {"@timestamp": 1788400000000, "org": "o", "actor": "a", "operation_type": "create"}
+    records = [
+        {**base, "_document_id": "d1", "action": "repo.create", "repo": "o/r"},
+        {**base, "_document_id": "d2", "action": "repo.destroy", "actor": "bot", "actor_is_bot": True, "operation_type": "remove"},
+        {**base, "_document_id": "d3", "action": "repo.access", "operation_type": "access"},
+        {**base, "_document_id": "d3", "action": "repo.access", "operation_type": "access", "extra": 1},
+    ]
+    text = "\n".join(json.dumps(r) for r in records)
+    objects = [obj("2026/09/03/00/00/a.json.log.gz", gz(text)), obj("2026/09/03/00/05/b.json.log.gz", gz(json.dumps(records[0])))]
+    bronze = AU.bronze_rows(_normalized(spark, objects))
+    got = [tuple(r) for r in daily_rollup(bronze).collect()]
+    # d1 appears twice with one payload (kept once); d3 has two payloads (set aside).
+    assert got == [(datetime(2026, 9, 3).date(), "o", "repo", 2, 2, 1, 1, 2)]
+
+
+def test_workflow_job_labels_keep_order(spark):
+    from telemetra.plans.webhook_activity import workflow_job_labels
+
+    jobs = spark.createDataFrame(
+        [("d1", 1, "o/r", datetime(2026, 7, 1), ["self-hosted", "linux", "linux"]), ("d2", 2, "o/r", datetime(2026, 7, 1), None),
+         ("d3", 3, "o/r", datetime(2026, 7, 1), [])],
+        "delivery_id string, workflow_job_id bigint, repository_full_name string, received_at timestamp, runner_labels array<string>",
+    )
+    got = [(r["delivery_id"], r["label_index"], r["label"]) for r in workflow_job_labels(jobs).orderBy("delivery_id", "label_index").collect()]
+    assert got == [("d1", 0, "self-hosted"), ("d1", 1, "linux"), ("d1", 2, "linux")]
