@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.latest import latest_per_key
@@ -170,33 +170,60 @@ def latest_audit_documents(bronze: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+# Action categories whose changes alter repository, organisation or
+# enterprise administration.
+PRIVILEGED_CATEGORIES = (
+    "repo", "protected_branch", "org", "team", "business", "hook", "integration_installation",
+    "oauth_access", "personal_access_token", "environment",
+)
+
+
 def privileged_changes_near_merge(
-    bronze: DataFrame, merges: DataFrame, window_hours: int = 24, categories: tuple[str, ...] = ("repo", "protected_branch", "org", "team", "business", "hook", "integration_installation", "oauth_access", "personal_access_token", "environment")
+    bronze: DataFrame, merges: DataFrame, window_hours: int = 24, categories: tuple[str, ...] = PRIVILEGED_CATEGORIES
 ) -> DataFrame:
-    """Privileged audit changes on a repository within a day of a pull-request merge there.
-
-    ``merges`` holds (repository_id, pull_request_id, merged_at). The range
-    condition is evaluated after an equi-join on repository id and day
-    bucket: each change is matched against merges of its own and the two
-    neighbouring days only, so no repository's changes are paired with all of
-    its merges.
+    """Privileged audit changes on a repository within ``window_hours`` of a pull-request merge there.
+
+    One row per change (never one per change-merge pair): how many merges of
+    the repository fall within the window, and the nearest merge before and
+    after it. Changes and merges share a timeline partitioned by repository
+    and hour; each merge is copied into every hour bucket it can be near, so
+    a range-framed window per partition sees all merges that matter while no
+    partition holds more than one hour of one repository's changes.
     """
     changes = latest_audit_documents(
         bronze.where(F.col("repository_id").isNotNull() & F.col("event_timestamp").isNotNull()),
         ["event_timestamp", "action", "action_category", "actor", "repository", "repository_id", "operation_type"],
     ).where(F.col("action_category").isin(*categories) & (F.coalesce(F.col("operation_type"), F.lit("")) != "access"))
-    day_seconds = window_hours * 3600
-    bucketed_changes = changes.withColumn("_bucket", F.floor(F.unix_seconds("event_timestamp") / day_seconds)).withColumn(
-        "_near", F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1))
-    )
-    bucketed_merges = merges.where(F.col("merged_at").isNotNull()).withColumn(
-        "_near", F.floor(F.unix_seconds("merged_at") / day_seconds)
-    )
-    joined = bucketed_changes.join(bucketed_merges, ["repository_id", "_near"])
-    gap = F.unix_seconds("event_timestamp") - F.unix_seconds("merged_at")
-    return joined.where(F.abs(gap) <= day_seconds).select(
+    reach = window_hours * 3600
+    change_rows = changes.select(
+        "repository_id", F.floor(F.unix_seconds("event_timestamp") / 3600).alias("_hour"),
+        F.unix_seconds("event_timestamp").alias("_t"), F.lit(False).alias("_is_merge"),
+        "document_id", "event_timestamp", "action", "actor", "repository", F.lit(None).cast("timestamp").alias("_merged_at"),
+    )
+    merge_hour = F.floor(F.unix_seconds("merged_at") / 3600)
+    merge_rows = merges.where(F.col("merged_at").isNotNull() & F.col("repository_id").isNotNull()).select(
+        "repository_id",
+        F.explode(F.sequence(merge_hour - window_hours - 1, merge_hour + window_hours + 1)).alias("_hour"),
+        F.unix_seconds("merged_at").alias("_t"), F.lit(True).alias("_is_merge"),
+        F.lit(None).cast("string").alias("document_id"), F.lit(None).cast("timestamp").alias("event_timestamp"),
+        F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("actor"),
+        F.lit(None).cast("string").alias("repository"), F.col("merged_at").alias("_merged_at"),
+    )
+    timeline = change_rows.unionByName(merge_rows)
+    ordered = Window.partitionBy("repository_id", "_hour").orderBy("_t")
+    around = ordered.rangeBetween(-reach, reach)
+    before = ordered.rangeBetween(-reach, 0)
+    after = ordered.rangeBetween(0, reach)
+    merge_time = F.when(F.col("_is_merge"), F.col("_merged_at"))
+    scored = timeline.select(
+        "*",
+        F.count(merge_time).over(around).alias("merges_within_window"),
+        F.max(merge_time).over(before).alias("last_merge_before"),
+        F.min(merge_time).over(after).alias("next_merge_after"),
+    )
+    return scored.where(~F.col("_is_merge") & (F.col("merges_within_window") > 0)).select(
         "repository_id", "repository", "document_id", "event_timestamp", "action", "actor",
-        "pull_request_id", "merged_at", (gap / 3600.0).alias("hours_from_merge"),
+        "merges_within_window", "last_merge_before", "next_merge_after",
     )
 
 

@@ -129,3 +129,24 @@ def test_workflow_job_labels_keep_order(spark):
     )
     got = [(r["delivery_id"], r["label_index"], r["label"]) for r in workflow_job_labels(jobs).orderBy("delivery_id", "label_index").collect()]
     assert got == [("d1", 0, "self-hosted"), ("d1", 1, "linux"), ("d1", 2, "linux")]
+
+
+def test_changes_near_merges_match_pairwise_counting(spark):
+    from datetime import timedelta
+
+    from telemetra.plans.audit_analytics import privileged_changes_near_merge
+
+    start = datetime(2026, 7, 1)
+    change_times = [start + timedelta(hours=h, minutes=7) for h in (0, 5, 30, 49, 100)]
+    merge_times = [start + timedelta(hours=h) for h in (1, 2, 26, 73)]
+    records = [
+        {"@timestamp": int((t - datetime(1970, 1, 1)).total_seconds()), "_document_id": f"c{i}", "action": "repo.update",
+         "repository_id": 7, "repo": "o/r", "operation_type": "modify"}
+        for i, t in enumerate(change_times)
+    ]
+    bronze = AU.bronze_rows(_normalized(spark, [obj("2026/07/01/00/00/c.json.log.gz", gz("\n".join(json.dumps(r) for r in records)))]))
+    merges = spark.createDataFrame([(7, i, t) for i, t in enumerate(merge_times)], "repository_id bigint, pull_request_id bigint, merged_at timestamp")
+    got = {r["document_id"]: r["merges_within_window"] for r in privileged_changes_near_merge(bronze, merges).collect()}
+    day = timedelta(hours=24)
+    expected = {f"c{i}": sum(abs(t - m) <= day for m in merge_times) for i, t in enumerate(change_times)}
+    assert got == {k: v for k, v in expected.items() if v > 0}
