@@ -33,7 +33,6 @@ COUNT_COLUMNS = (
     "security_alert_rows", "organization_activity_rows",
 )
 PARTITION = "day"
-MAX_BACKFILL_DAYS = None
 
 _TYPES = {
     "s": "string", "l": "bigint", "i": "int", "b": "boolean", "t": "timestamp", "j": "string", "a": "array<string>",
