@@ -53,9 +53,20 @@ def _to_struct(tree: dict) -> StructType:
     return StructType(fields)
 
 
-def parse_payload(text: Column, paths: Iterable[str], array_paths: Iterable[str] = ()) -> Column:
-    """One ``from_json`` over ``text`` that exposes every requested path."""
-    return F.from_json(text, payload_schema(paths, array_paths), {"mode": "PERMISSIVE"})
+def parse_payload(
+    text: Column, paths: Iterable[str], array_paths: Iterable[str] = (), corrupt_field: str | None = None
+) -> Column:
+    """One ``from_json`` over ``text`` that exposes every requested path.
+
+    With ``corrupt_field`` the struct also carries that text field, set when
+    the parser could not read the input as a JSON object.
+    """
+    schema = payload_schema(paths, array_paths)
+    options = {"mode": "PERMISSIVE"}
+    if corrupt_field:
+        schema = schema.add(corrupt_field, StringType(), True)
+        options["columnNameOfCorruptRecord"] = corrupt_field
+    return F.from_json(text, schema, options)
 
 
 def at(parsed: Column | str, path: str) -> Column:
