@@ -56,3 +56,35 @@ def inactive_users(
         "enterprise_slug", "github_login", "github_name", "license_type", "member_roles", "enterprise_roles",
         "last_active_at", F.timestamp_diff("DAY", F.col("last_active_at"), as_of_ts).alias("inactive_days"),
     ).orderBy(F.col("last_active_at").asc_nulls_first(), F.col("github_login"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``roster_pages`` table for
+# :func:`license_utilization` of the published (complete) snapshots.
+LICENSE_UTILIZATION_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY enterprise_slug, snapshot_date, page_number ORDER BY collected_at DESC, page_key DESC) AS rn
+  FROM roster_pages
+),
+pages AS (
+  SELECT enterprise_slug, TRY_CAST(snapshot_date AS DATE) AS snapshot_date, page_number, http_status,
+         CASE WHEN json_valid(body) AND json_type(body, '$.users') = 'ARRAY' THEN json_array_length(body, '$.users') END AS users,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.total_seats_consumed') AS INTEGER) END AS consumed,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.total_seats_purchased') AS INTEGER) END AS purchased
+  FROM latest WHERE rn = 1
+),
+snapshots AS (
+  SELECT enterprise_slug, snapshot_date,
+         arg_max(purchased, page_number) FILTER (WHERE purchased IS NOT NULL) AS total_seats_purchased,
+         arg_max(consumed, page_number) FILTER (WHERE consumed IS NOT NULL) AS total_seats_consumed,
+         min(page_number) AS first_page, max(page_number) AS last_page, count(*) AS pages,
+         bool_and(http_status = 200 AND users IS NOT NULL) AS all_ok,
+         arg_max(users, page_number) AS last_users
+  FROM pages
+  GROUP BY 1, 2
+)
+SELECT enterprise_slug, snapshot_date, total_seats_purchased, total_seats_consumed,
+       total_seats_purchased - total_seats_consumed AS available_seats
+FROM snapshots
+WHERE first_page = 1 AND pages = last_page AND all_ok AND last_users < 100
+"""
