@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.operators import identity as I
+from telemetra.sources.tables import dynamic_partition_overwrite
 
 
 def publish(pages: DataFrame, target: str | None = None) -> DataFrame:
@@ -21,10 +22,10 @@ def publish(pages: DataFrame, target: str | None = None) -> DataFrame:
             "enterprise_licenses_daily": I.roster_licenses(pages).select(*I.LICENSE_COLUMNS),
             "enterprise_license_summary_daily": summary,
         }
-        for name, frame in tables.items():
-            (
-                frame.withColumn("snapshot_day", F.col("snapshot_date"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_day").parquet(f"{target.rstrip('/')}/{name}")
-            )
+        with dynamic_partition_overwrite(pages.sparkSession):
+            for name, frame in tables.items():
+                (
+                    frame.withColumn("snapshot_day", F.col("snapshot_date"))
+                    .write.mode("overwrite").partitionBy("snapshot_day").parquet(f"{target.rstrip('/')}/{name}")
+                )
     return summary

@@ -43,6 +43,21 @@ ROSTER_PAGES = (
     "page_number int, http_status int, body string"
 )
 
+# Bronze report snapshots as written by the report jobs (NDJSON).
+BILLING_SNAPSHOT_SCHEMA = (
+    "collection_id string, collection_date string, collected_at timestamp, enterprise_slug string, report_day string, "
+    "report_type string, organization_login string, user_login string, product string, sku string, model string, "
+    "unit_type string, price_per_unit double, gross_quantity double, gross_amount double, discount_quantity double, "
+    "discount_amount double, net_quantity double, net_amount double, cost_center_id string, cost_center_name string, "
+    "raw_payload string, bronze_object_path string"
+)
+USAGE_SNAPSHOT_SCHEMA = (
+    "collection_id string, collection_date string, collected_at timestamp, enterprise_slug string, report_day string, "
+    "report_type string, record_index bigint, record_id string, user_id bigint, user_login string, organization_id bigint, "
+    "organization_login string, repository_id bigint, repository_full_name string, team_id bigint, team_slug string, "
+    "raw_payload string, bronze_object_path string"
+)
+
 SCHEMAS = {
     "webhook_deliveries": WEBHOOK_DELIVERIES,
     "webhook_requests": WEBHOOK_REQUESTS,
@@ -129,3 +144,16 @@ def webhook_bronze_files(spark: SparkSession, path: str, stream: bool = False) -
     """Bronze webhook Parquet files under ``path`` (batch or stream) with file lineage."""
     reader = (spark.readStream if stream else spark.read).schema(WEBHOOK_DELIVERIES)
     return with_file_lineage(reader.parquet(path))
+
+
+def report_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """Bronze billing or usage NDJSON snapshots under ``path``.
+
+    Read with the declared schema and ``FAILFAST``: a malformed line stops
+    the read instead of silently becoming nulls. Partition folders stay
+    strings (``month=09`` is not turned into 9).
+    """
+    schema = {"billing": BILLING_SNAPSHOT_SCHEMA, "usage": USAGE_SNAPSHOT_SCHEMA}[source]
+    return (
+        spark.read.schema(schema).option("mode", "FAILFAST").option("recursiveFileLookup", "true").json(path)
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,20 +102,14 @@ def upsert(
     spark.catalog.refreshTable(table)
 
 
-def _overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
-    """Replace only the partitions present in ``frame`` (dynamic overwrite for this write).
-
-    The rows are rebalanced on the partition column first: adaptive execution
-    then sizes the write tasks by bytes, so small days are written as few
-    files and a large day is still split over several tasks.
-    """
-    spark = frame.sparkSession
-    frame = frame.hint("rebalance", partition)
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
     setting = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(setting, None)
     spark.conf.set(setting, "dynamic")
     try:
-        frame.write.insertInto(table, overwrite=True)
+        yield
     finally:
         if previous is None:
             spark.conf.unset(setting)
@@ -122,6 +117,17 @@ def _overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
             spark.conf.set(setting, previous)
 
 
+def _overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
+    """Replace only the partitions present in ``frame``.
+
+    The rows are rebalanced on the partition column first: adaptive execution
+    then sizes the write tasks by bytes, so small days are written as few
+    files and a large day is still split over several tasks.
+    """
+    with dynamic_partition_overwrite(frame.sparkSession):
+        frame.hint("rebalance", partition).write.insertInto(table, overwrite=True)
+
+
 def newer_snapshot(collection_date: str = "collection_date", collected_at: str = "collected_at") -> Column:
     """An incoming report row wins if its collection is later, or the same day and not older."""
     stored_date, stored_at = F.col(f"_stored_{collection_date}"), F.col(f"_stored_{collected_at}")

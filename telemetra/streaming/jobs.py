@@ -12,22 +12,13 @@ from telemetra.jobs import reports as report_job
 from telemetra.jobs import webhooks as webhook_job
 from telemetra.operators import reports as R
 from telemetra.operators import webhooks as W
-from telemetra.sources.raw import AUDIT_OBJECTS, WEBHOOK_DELIVERIES, with_file_lineage
-
-BILLING_SNAPSHOT_SCHEMA = (
-    "collection_id string, collection_date string, collected_at timestamp, enterprise_slug string, report_day string, "
-    "report_type string, organization_login string, user_login string, product string, sku string, model string, "
-    "unit_type string, price_per_unit double, gross_quantity double, gross_amount double, discount_quantity double, "
-    "discount_amount double, net_quantity double, net_amount double, cost_center_id string, cost_center_name string, "
-    "raw_payload string, bronze_object_path string"
+from telemetra.sources.raw import (
+    AUDIT_OBJECTS,
+    BILLING_SNAPSHOT_SCHEMA,
+    USAGE_SNAPSHOT_SCHEMA,
+    WEBHOOK_DELIVERIES,
+    with_file_lineage,
 )
-USAGE_SNAPSHOT_SCHEMA = (
-    "collection_id string, collection_date string, collected_at timestamp, enterprise_slug string, report_day string, "
-    "report_type string, record_index bigint, record_id string, user_id bigint, user_login string, organization_id bigint, "
-    "organization_login string, repository_id bigint, repository_full_name string, team_id bigint, team_slug string, "
-    "raw_payload string, bronze_object_path string"
-)
-
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
     return (

@@ -154,3 +154,24 @@ def test_validation_reasons_and_quarantine_collapse(spark):
         by_reason.setdefault(r["reason"], []).append(r)
     # Two user_teams rejects share source, type, day, path and reason: one survives, the smaller payload.
     assert [r["raw_payload"] for r in by_reason["missing_user_id"] if r["report_type"] == "user_teams"] == ['{"b": 2}']
+
+
+def test_snapshots_round_trip_through_files(spark, scratch_dir):
+    from telemetra.jobs.reports import write_snapshots
+    from telemetra.sources.raw import report_snapshot_files
+
+    body = json.dumps({"usageItems": [{"product": "p", "sku": "s", "netAmount": 2.5, "organization": "o"}]})
+    responses = spark.createDataFrame(
+        [response("billing", "ai_credit", "2026-09-01", datetime(2026, 9, 3, 9), body)], REPORT_RESPONSES
+    )
+    later = spark.createDataFrame(
+        [response("billing", "ai_credit", "2026-09-01", datetime(2026, 9, 5, 9), body)], REPORT_RESPONSES
+    )
+    target = f"{scratch_dir}/billing"
+    write_snapshots(R.billing_bronze(responses).select(*R.BILLING_BRONZE_COLUMNS), target)
+    write_snapshots(R.billing_bronze(later).select(*R.BILLING_BRONZE_COLUMNS), target)
+    # A retry of the first collection replaces only its own snapshot.
+    write_snapshots(R.billing_bronze(responses).select(*R.BILLING_BRONZE_COLUMNS), target)
+    back = sorted(report_snapshot_files(spark, target, "billing").collect(), key=lambda r: r["collection_date"])
+    assert [r["collection_date"] for r in back] == ["2026-09-03", "2026-09-05"]
+    assert (back[0]["organization_login"], back[0]["net_amount"], back[0]["report_day"]) == ("o", 2.5, "2026-09-01")
