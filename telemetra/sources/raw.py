@@ -109,8 +109,13 @@ def spread(frame: DataFrame) -> DataFrame:
     small file, for example) is round-robin repartitioned so that JSON
     parsing or object decoding is not left to one task.
     """
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (Spark Connect) read as planned.
+        return frame
+    if splits < parallelism:
         return frame.repartition(parallelism)
     return frame
 
