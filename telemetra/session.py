@@ -52,5 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="telemetra-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+    except Exception:
+        # Sessions without a local context (Spark Connect) only record the setting.
+        pass
     return local
