@@ -83,7 +83,7 @@ def audit_object_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_webhook_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return A.webhook_correlation(bronze(spark, root), canonical_with(spark, root))
+    return A.webhook_correlation(bronze(spark, root), canonical_with(spark, root, keep_payload=False))
 
 
 def canonical_audit_events(spark: SparkSession, root: str) -> DataFrame:

@@ -103,7 +103,7 @@ def quarantine_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     # Several checks read each refined frame: stage each once.
-    events = stage(webhook_queries.canonical_with(spark, root, tuple(webhook_job.FAMILY_TABLES)))
+    events = stage(webhook_queries.canonical_with(spark, root, tuple(webhook_job.FAMILY_TABLES), keep_payload=False))
     families = {name: W.family_table(events, name) for name in ("workflow_runs", "pull_requests")}
     labelled = stage(report_queries.labelled_reports(spark, root))
     silver = {name: (key, build(labelled)) for name, (key, build) in R.SILVER_TABLES.items()}

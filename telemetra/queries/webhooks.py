@@ -16,14 +16,19 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return raw.webhook_deliveries(spark, root)
 
 
-def canonical_with(spark: SparkSession, root: str, families: tuple[str, ...] = ()) -> DataFrame:
-    """Canonical events, carrying typed columns of the named family tables."""
+def canonical_with(
+    spark: SparkSession, root: str, families: tuple[str, ...] = (), keep_payload: bool = True
+) -> DataFrame:
+    """Canonical events, carrying typed columns of the named family tables.
+
+    ``keep_payload=False`` leaves the verbatim payload out of the shuffle.
+    """
     labelled = W.label_deliveries(raw.spread(_bronze(spark, root)), families=families)
-    return W.split_batch(labelled).canonical
+    return W.split_batch(labelled, keep_payload=keep_payload).canonical
 
 
 def family(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return W.family_table(canonical_with(spark, root, (name,)), name)
+    return W.family_table(canonical_with(spark, root, (name,), keep_payload=False), name)
 
 
 # -- refined tables ---------------------------------------------------------
@@ -153,7 +158,7 @@ def push_commits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repository_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
-    events = canonical_with(spark, root, ("workflow_runs", "push_events", "pull_requests"))
+    events = canonical_with(spark, root, ("workflow_runs", "push_events", "pull_requests"), keep_payload=False)
     return A.repository_daily_rollup(events)
 
 
