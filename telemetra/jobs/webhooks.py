@@ -82,8 +82,10 @@ def refine(
     spark = bronze.sparkSession
     ensure_tables(spark, database)
     labelled = stage(W.label_deliveries(bronze, run_id, now, families=tuple(FAMILY_TABLES)))
-    split = W.split_batch(labelled)
-    survivors = stage(split.canonical)
+    # The per-id aggregate feeds the canonical rows, the conflicts and the counts: compute it once.
+    first = W.split_batch(labelled)
+    split = W.BatchSplit(per_id=stage(first.per_id), valid=first.valid)
+    survivors = split.canonical
     events_table = f"`{database}`.events"
     accepted, target_rejects = W.target_conflicts(survivors, spark.table(events_table))
     accepted = stage(accepted)
