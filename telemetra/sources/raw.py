@@ -120,12 +120,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def with_file_lineage(frame: DataFrame) -> DataFrame:
+def with_file_lineage(frame: DataFrame, partitions_from_path: bool = True) -> DataFrame:
     """Fill bronze lineage from the file each row was read from.
 
     ``bronze_object_path`` and ``object_modified_at`` keep their stored value
     and otherwise take the file's path and modification time; the arrival
-    partition falls back to the ``year=/month=/day=`` segments of the path.
+    partition falls back to the ``year=/month=/day=`` segments of the path
+    (``partitions_from_path``; leave it off when the reader already discovers
+    the partition folders, so filters on them still prune partitions).
     Apply it to the file (or streaming) frame itself, before any sink.
     """
     from pyspark.sql import functions as F
@@ -137,18 +139,19 @@ def with_file_lineage(frame: DataFrame) -> DataFrame:
         return F.coalesce(F.col(name), fallback) if name in columns else fallback
 
     segment = {name: F.regexp_extract(path, rf"/{name}=([0-9]+)/", 1) for name in ("year", "month", "day")}
+    partitions = ("year", "month", "day") if partitions_from_path else ()
     return frame.select(
-        *[c for c in frame.columns if c not in ("bronze_object_path", "object_modified_at", "year", "month", "day")],
+        *[c for c in frame.columns if c not in ("bronze_object_path", "object_modified_at", *partitions)],
         keep("bronze_object_path", path).alias("bronze_object_path"),
         keep("object_modified_at", F.col("_metadata.file_modification_time")).alias("object_modified_at"),
-        *[keep(name, F.lpad(F.nullif(segment[name], F.lit("")), 4 if name == "year" else 2, "0")).alias(name) for name in ("year", "month", "day")],
+        *[keep(name, F.lpad(F.nullif(segment[name], F.lit("")), 4 if name == "year" else 2, "0")).alias(name) for name in partitions],
     )
 
 
 def webhook_bronze_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Bronze webhook Parquet files under ``path`` (batch or stream) with file lineage."""
     reader = (spark.readStream if stream else spark.read).schema(WEBHOOK_DELIVERIES)
-    return with_file_lineage(reader.parquet(path))
+    return with_file_lineage(reader.parquet(path), partitions_from_path=stream)
 
 
 def report_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFrame:
