@@ -91,9 +91,7 @@ class Predictor:
             # A follower that was right gains a point, up to 3; any other is replaced.
             right = (seen & MAX_ID) == ids
             table[at] = np.minimum((seen >> 16) * right + 1, 3) << 16 | ids
-        new = np.flatnonzero(symbols != RECENT)
-        fresh = ids[new]
-        self.recent[self.base_0[new] + slot(fresh)] = fresh
+        self.recent[self.base_0 + slot(ids)] = ids
         self.before, self.last = self.last, ids
 
 

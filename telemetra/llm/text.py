@@ -109,6 +109,16 @@ class Words:
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)], out=sums[1:])
         return mix((sums[self.end] - sums[self.start]) * down[self.start])
 
+    def strings(self) -> pa.Array:
+        """The words as an Arrow column."""
+        length = self.end - self.start
+        depth = np.zeros(len(self.data) + 1, np.int8)
+        depth[self.start] += 1
+        depth[self.end] -= 1
+        inside = np.cumsum(depth[:-1], dtype=np.int8).view(bool)
+        offsets = np.r_[0, np.cumsum(length)]
+        return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(offsets), pa.py_buffer(self.data[inside]))
+
     def phrase(self, start: int, length: int, raw: bytes) -> bytes:
         """``length`` words from ``start`` joined by single spaces; ``raw`` is ``data`` as bytes."""
         span = slice(start, start + length)

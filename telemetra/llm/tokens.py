@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from telemetra.llm.range_coder import Coded, decode, encode
-from telemetra.llm.text import chunks
+from telemetra.llm.text import NON_SPACE, Words, chunks
 
 GROUP_IDS = 4_000_000
 CACHED_WORDS = 700_000
@@ -34,8 +34,9 @@ GROUPS = (
     "block_ids array<bigint>, block_words array<bigint>, block_checks array<bigint>, payload binary"
 )
 
-#: A word of Latin letters that normalisation only lower-cases, with at most one mark after it.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Lower-case Latin letters that normalisation leaves as they are, and a run of marks after them: tokenized apart.
+STEM, MARKS = "[a-zß-öø-ÿ]+", r"[!-&(-/:-@\[-`{-~]*"
+STEM_AND_MARKS = f"^(?P<stem>{STEM})(?P<marks>{MARKS})$"
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -57,6 +58,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.alphabet = byte_alphabet()
+        self.stem = re.compile(STEM).fullmatch
         self._forget()
 
     def _forget(self) -> None:
@@ -64,43 +66,39 @@ class WordTokenizer:
         self.ids, self.starts = array("i"), array("q", [0])
 
     def _tokenize(self, word: str) -> list[int]:
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not self.stem(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        if plain[2]:
-            return [*self._of(plain[1]), *self._of(plain[2])]
-        lower = word.lower()
-        if lower != word:
-            return self._of(lower)
         return [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet))]
 
-    def _of(self, word: str) -> array:
-        place = self._place(word)
-        return self.ids[self.starts[place] : self.starts[place + 1]]
-
     def _place(self, word: str) -> int:
         place = self.places.get(word)
         if place is None:
-            found = self._tokenize(word)
             place = self.places[word] = len(self.starts) - 1
-            self.ids.extend(found)
+            self.ids.extend(self._tokenize(word))
             self.starts.append(len(self.ids))
         return place
 
+    def _all_places(self, words: pa.Array) -> np.ndarray:
+        distinct = words.dictionary_encode()
+        places = np.fromiter(map(self._place, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
+        return places[distinct.indices.to_numpy()]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and how many each text has."""
         if len(self.places) > CACHED_WORDS:
             self._forget()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        places = np.fromiter(map(self._place, words.dictionary.to_pylist()), np.int64, len(words.dictionary))
+        split = Words(texts, NON_SPACE)
+        words = split.strings().dictionary_encode()
+        cut = pc.extract_regex(words.dictionary, STEM_AND_MARKS)
+        stems = self._all_places(pc.coalesce(pc.struct_field(cut, "stem"), words.dictionary))
+        marks = self._all_places(pc.fill_null(pc.struct_field(cut, "marks"), ""))
         starts, known = np.array(self.starts), np.array(self.ids)
-        at = places[words.indices.to_numpy()]
-        sizes = starts[at + 1] - starts[at]
+        at = np.stack([stems, marks], axis=1)[words.indices.to_numpy()].ravel()
+        first = starts[at]
+        sizes = starts[at + 1] - first
         ends = np.r_[0, np.cumsum(sizes)]
-        ids = known[np.repeat(starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        bounds = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))].astype(np.int64)
-        return ids, np.diff(ends[bounds])
+        ids = known[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[2 * split.first])
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
