@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.contamination import find_passages
+from telemetra.llm.licenses import find_licenses
+from telemetra.llm.lines import repeated_lines
 from telemetra.llm.mixing import mix, word_count
 from telemetra.llm.quality import fit_quality, quality_score, statistics
+from telemetra.llm.secrets import find_secrets
 from telemetra.llm.simhash import near_duplicate_groups
 from telemetra.llm.tokens import read_tokens, write_tokens
 from telemetra.session import checkpoint_dir
@@ -86,3 +89,43 @@ def pack(documents: DataFrame, end_id: int = 2) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/tokens/{uuid.uuid4().hex}"
     write_tokens(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
     return read_tokens(spark, path, with_ids=False)
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document, by kind and place."""
+    found = read(spark, root, "documents").select("doc_id", find_secrets("text").alias("secrets"))
+    plain = F.filter("secrets", lambda s: s.kind != "literal")
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", counted("assign"), counted("access"), counted("hex"), F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in each document; ``score`` is the surest notice's priority out of 100."""
+    found = read(spark, root, "documents").select("doc_id", find_licenses("text").alias("found")).select("doc_id", "found.*")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    sure = F.coalesce(F.array_max("notices.priority"), F.lit(0)) / 100
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.greatest(sure, F.when(F.size("phrases") > 0, 0.3).otherwise(0.0)).alias("score"),
+    )
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
+    found = repeated_lines(read(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeats").cast("bigint").alias("n_repeats"), "repeats")
