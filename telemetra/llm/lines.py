@@ -19,15 +19,28 @@ SHARE = (4, 5)
 BUCKETS = 4096
 
 
+SPACES = " \t\x0b\x0c\r"
+
+
 def line_words(line: Column) -> Column:
     """The distinct words of a line, lower-cased."""
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    spaced = F.translate(F.lower(line), SPACES, " " * len(SPACES))
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+
+
+def worded(line: Column) -> Column:
+    """Whether a line has any words."""
+    return F.translate(line, SPACES, "") != ""
 
 
 def numbered_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows (doc_id, line, content, words, same): every line, and a hash that lines of the same words share."""
-    lines = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("line", "content"))
-    return lines.withColumn("words", line_words(F.col("content"))).withColumn("same", F.xxhash64(F.sort_array("words")))
+    """Rows (doc_id, line, content): every line of every document, numbered from 0."""
+    return documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("line", "content"))
+
+
+def word_set(line: Column) -> Column:
+    """A hash that lines of the same distinct words share."""
+    return F.xxhash64(F.sort_array(line_words(line)))
 
 
 def rarity(lines: DataFrame) -> Column:
@@ -36,10 +49,10 @@ def rarity(lines: DataFrame) -> Column:
     Any order of words gives the same matches; putting frequent words last
     only keeps them out of the join.
     """
-    counted = lines.select(F.explode("words").alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
+    counted = lines.select(F.explode(line_words(F.col("content"))).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
     counts = dict(tuple(r) for r in counted.collect())
     order = {bucket: place for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counts.get(b, 0), b)))}
-    return F.array(*(F.lit(order[b]) for b in range(BUCKETS)))
+    return F.from_json(F.lit(str([order[b] for b in range(BUCKETS)])), "array<int>")
 
 
 def matches(classes: DataFrame, ranks: Column) -> DataFrame:
@@ -50,12 +63,13 @@ def matches(classes: DataFrame, ranks: Column) -> DataFrame:
         code = F.xxhash64(word)
         return F.shiftleft(F.element_at(ranks, (F.pmod(code, F.lit(BUCKETS)) + 1).cast("int")).cast("bigint"), 51).bitwiseOR(F.shiftrightunsigned(code, 13))
 
-    ordered = classes.select("same", F.sort_array(F.transform(words, key)).alias("keys")).withColumn("size", F.size("keys"))
-    prefix = F.slice("keys", F.lit(1), F.col("size") - F.ceil(F.col("size") * SHARE[0] / SHARE[1]).cast("int") + 1)
-    rare = ordered.select("same", "size", F.posexplode(prefix).alias("place", "key"))
-    a, b = rare.select("key", *(F.col(c).alias(f"{c}_a") for c in ("same", "size", "place"))), rare.select("key", *(F.col(c).alias(f"{c}_b") for c in ("same", "size", "place")))
-    possible = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    near = (F.col("same_a") < F.col("same_b")) & (9 * possible >= 4 * (F.col("size_a") + F.col("size_b")))
+    ordered = classes.select("same", F.sort_array(F.transform(words, key)).alias("keys"))
+    size = F.size("keys")
+    prefix = F.slice("keys", F.lit(1), size - F.ceil(size * SHARE[0] / SHARE[1]).cast("int") + 1)
+    # "left" is how many words a line has from this one on: all that can still be common.
+    rare = ordered.select("same", size.alias("size"), F.posexplode(prefix).alias("place", "key")).select("key", "same", "size", (F.col("size") - F.col("place")).alias("left"))
+    a, b = rare.toDF("key", "same_a", "size_a", "left_a"), rare.toDF("key", "same_b", "size_b", "left_b")
+    near = (F.col("same_a") < F.col("same_b")) & (9 * F.least("left_a", "left_b") >= 4 * (F.col("size_a") + F.col("size_b")))
     pairs = a.join(b, "key").where(near).select("same_a", "same_b").distinct()
     full_a, full_b = (classes.select(F.col("same").alias(f"same_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab")
     both = pairs.join(full_a, "same_a").join(full_b, "same_b")
@@ -74,14 +88,15 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines of equal number do not repeat each other.
     """
     lines = numbered_lines(documents, doc_id, text)
-    worded = lines.where(F.size("words") > 0)
-    classes = worded.groupBy("same").agg(F.min(F.struct("doc_id", "line", "content")).alias("first"))
-    found = matches(classes, rarity(worded))
+    spoken = lines.where(worded(F.col("content")))
+    classes = spoken.groupBy(word_set(F.col("content")).alias("same")).agg(F.min(F.struct("doc_id", "line", "content")).alias("first"))
+    found = matches(classes, rarity(spoken))
     place_a, place_b = (F.struct(f"first_{x}.doc_id", f"first_{x}.line") for x in "ab")
     later = stage(found.select(F.when(place_a < place_b, F.col("same_b")).otherwise(F.col("same_a")).alias("same")).distinct())
-    firsts = worded.groupBy("same").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    places = stage(lines.select("doc_id", "line", F.when(worded(F.col("content")), word_set(F.col("content"))).alias("same")))
+    firsts = places.where("same is not null").groupBy("same").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     decided = stage(firsts.join(later.withColumn("later", F.lit(True)), "same", "full").select("same", "first", "later"))
-    marked = lines.select("doc_id", "line", F.when(F.size("words") > 0, F.col("same")).alias("same")).join(decided, "same", "left")
+    marked = places.join(decided, "same", "left")
     repeat = F.coalesce("later", ~F.struct("doc_id", "line").eqNullSafe(F.col("first")) & F.col("first").isNotNull())
     numbers = F.array_sort(F.collect_list(F.when(repeat, F.col("line"))))
     return marked.groupBy("doc_id").agg(F.count("*").alias("n_lines"), numbers.alias("repeats"))
