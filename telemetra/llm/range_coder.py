@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 MAX_ID = (1 << 16) - 1
 
 # Symbols: the order-2 id; the order-1 id; a recent id by its slot; ids below 2^12 and 2^16 as they are.

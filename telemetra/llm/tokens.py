@@ -25,9 +25,9 @@ from tokenizers import Tokenizer
 from telemetra.llm.range_coder import Coded, decode, encode
 from telemetra.llm.text import NON_SPACE, Words, chunks
 
-GROUP_IDS = 4_000_000
-CACHED_WORDS = 700_000
-TEXT_BYTES = 8 << 20
+GROUP_IDS = 2_000_000
+CACHED_WORDS = 500_000
+TEXT_BYTES = 4 << 20
 
 GROUPS = (
     "part int, number int, doc_ids array<bigint>, lengths array<bigint>, "
