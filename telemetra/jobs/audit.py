@@ -6,6 +6,9 @@ rows again (at-least-once), which the audit questions tolerate.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,32 +51,27 @@ def run_counts(objects: DataFrame, bronze: DataFrame, quarantine: DataFrame) ->
 
 def select_replay(objects: DataFrame, prefix: str = "", start_after: str | None = None, end_key: str | None = None,
                   keys: list[str] | None = None) -> DataFrame:
-    """Objects chosen by prefix, key range ``(start_after, end_key]`` or explicit keys."""
+    """Objects chosen by prefix, key range ``(start_after, end_key]`` or, besides those, explicit keys."""
     key = F.col("object_key")
-    condition = key.startswith(prefix) if prefix else F.lit(True)
-    if start_after is not None:
-        condition = condition & (key > F.lit(start_after))
-    if end_key is not None:
-        condition = condition & (key <= F.lit(end_key))
+    ranged = [key.startswith(prefix)] if prefix else []
+    ranged += [key > F.lit(start_after)] if start_after is not None else []
+    ranged += [key <= F.lit(end_key)] if end_key is not None else []
+    condition = reduce(and_, ranged) if ranged else F.lit(not keys)
     if keys:
-        condition = condition & key.isin(*keys)
+        condition = condition | key.isin(*keys)
     return AU.select_objects(objects.where(condition))
 
 
 def replay_summary(selected: DataFrame, bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per replayed object version: records normalised and quarantined, and whole-object rejection."""
-    per_bronze = bronze.groupBy(F.col("source_object_key").alias("object_key"), F.col("source_object_version").alias("object_version")).agg(
-        F.count(F.lit(1)).alias("records_normalized")
-    )
-    per_reject = quarantine.groupBy(F.col("source_object_key").alias("object_key"), F.col("source_object_version").alias("object_version")).agg(
-        F.count(F.lit(1)).alias("records_quarantined"),
-        F.max(F.col("source_record_index").isNull()).alias("object_rejected"),
-    )
-    objects = selected.select("object_key", "object_version").distinct()
-    joined = objects.join(per_bronze, ["object_key", "object_version"], "left").join(per_reject, ["object_key", "object_version"], "left")
-    return joined.select(
-        "object_key", "object_version",
-        F.coalesce("records_normalized", F.lit(0)).cast("bigint").alias("records_normalized"),
-        F.coalesce("records_quarantined", F.lit(0)).cast("bigint").alias("records_quarantined"),
-        F.coalesce("object_rejected", F.lit(False)).alias("object_rejected"),
+    name = [F.col("source_object_key").alias("object_key"), F.col("source_object_version").alias("object_version")]
+    none, one, no = F.lit(0).alias("normalized"), F.lit(1), F.lit(False).alias("whole")
+    facts = selected.select("object_key", "object_version", none, F.lit(0).alias("quarantined"), no)
+    facts = facts.union(bronze.select(*name, one, F.lit(0), F.lit(False)))
+    facts = facts.union(quarantine.select(*name, F.lit(0), one, F.col("source_record_index").isNull()))
+    # Grouping takes the null version of unversioned objects as one value; a join would not match it.
+    return facts.groupBy("object_key", "object_version").agg(
+        F.sum("normalized").alias("records_normalized"),
+        F.sum("quarantined").alias("records_quarantined"),
+        F.max("whole").alias("object_rejected"),
     )

@@ -25,7 +25,7 @@ def publish(pages: DataFrame, target: str | None = None) -> DataFrame:
         with dynamic_partition_overwrite(pages.sparkSession):
             for name, frame in tables.items():
                 (
-                    frame.withColumn("snapshot_day", F.col("snapshot_date"))
-                    .write.mode("overwrite").partitionBy("snapshot_day").parquet(f"{target.rstrip('/')}/{name}")
+                    frame.withColumn("snapshot_day", F.col("snapshot_date")).withColumn("snapshot_enterprise", F.col("enterprise_slug"))
+                    .write.mode("overwrite").partitionBy("snapshot_day", "snapshot_enterprise").parquet(f"{target.rstrip('/')}/{name}")
                 )
     return summary

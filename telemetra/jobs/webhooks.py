@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import webhooks as W
@@ -75,6 +75,12 @@ def ensure_tables(spark: SparkSession, database: str, location: str | None = Non
         ensure_table(spark, f"`{database}`.{table}", family_columns(family), PARTITION)
 
 
+def newer_delivery(rows: DataFrame) -> Column:
+    """A stored delivery is replaced only by one that was received no earlier, so replaying an old file changes nothing."""
+    known = [c for c in ("received_at", "bronze_object_path") if c in rows.columns]
+    return F.struct(*known) >= F.struct(*(F.col(f"_stored_{c}").alias(c) for c in known))
+
+
 def refine(
     bronze: DataFrame, database: str, run_id: str = W.DEFAULT_RUN_ID, now: datetime = W.DEFAULT_NOW
 ) -> DataFrame:
@@ -98,9 +104,10 @@ def refine(
     counts = _counts(labelled, split, target_rejects, quarantine, accepted)
     upsert(f"`{database}`.quarantined_events", quarantine, "quarantine_id", PARTITION)
     with_day = accepted.withColumn(PARTITION, F.to_date("received_at"))
-    upsert(events_table, with_day, "delivery_id", PARTITION)
+    upsert(events_table, with_day, "delivery_id", PARTITION, keep_incoming=newer_delivery(with_day))
     for family, table in FAMILY_TABLES.items():
-        upsert(f"`{database}`.{table}", W.family_table(with_day, family).withColumn(PARTITION, F.to_date("received_at")), "delivery_id", PARTITION)
+        rows = W.family_table(with_day, family).withColumn(PARTITION, F.to_date("received_at"))
+        upsert(f"`{database}`.{table}", rows, "delivery_id", PARTITION, keep_incoming=newer_delivery(rows))
     return counts
 
 

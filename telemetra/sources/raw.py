@@ -101,25 +101,6 @@ def roster_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "roster_pages")
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before per-row heavy work, only when the scan is narrow.
-
-    A large lake is read as many file splits, so this returns the frame
-    unchanged; a scan of fewer splits than the default parallelism (a single
-    small file, for example) is round-robin repartitioned so that JSON
-    parsing or object decoding is not left to one task.
-    """
-    try:
-        parallelism = frame.sparkSession.sparkContext.defaultParallelism
-        splits = frame.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits (Spark Connect) read as planned.
-        return frame
-    if splits < parallelism:
-        return frame.repartition(parallelism)
-    return frame
-
-
 def with_file_lineage(frame: DataFrame, partitions_from_path: bool = True) -> DataFrame:
     """Fill bronze lineage from the file each row was read from.
 
@@ -143,7 +124,7 @@ def with_file_lineage(frame: DataFrame, partitions_from_path: bool = True) -> Da
     return frame.select(
         *[c for c in frame.columns if c not in ("bronze_object_path", "object_modified_at", *partitions)],
         keep("bronze_object_path", path).alias("bronze_object_path"),
-        keep("object_modified_at", F.col("_metadata.file_modification_time")).alias("object_modified_at"),
+        (F.col("object_modified_at") if "object_modified_at" in columns else F.col("_metadata.file_modification_time")).alias("object_modified_at"),
         *[keep(name, F.lpad(F.nullif(segment[name], F.lit("")), 4 if name == "year" else 2, "0")).alias(name) for name in partitions],
     )
 

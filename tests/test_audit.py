@@ -22,9 +22,9 @@ def gz(text: str) -> bytes:
     return gzip.compress(text.encode("utf-8"))
 
 
-def test_split_records_framings():
-    assert AU.split_records('{"a":1}{"a":2}') == [{"a": 1}, {"a": 2}]
-    assert AU.split_records('[{"a":1}, 3]\n{"b":2}\n') == [{"a": 1}, 3, {"b": 2}]
+def test_records_written_back_to_back():
+    assert list(AU.json_records('{"a":1}{"a":2}')) == [{"a": 1}, {"a": 2}]
+    assert list(AU.json_records('[{"a":1}, 3]\n{"b":2}\n')) == [{"a": 1}, 3, {"b": 2}]
     assert AU.decode_object(gz("\ufeff" + '{"a":1}'), None)[1][0][1] == '{"a":1}'
     assert AU.decode_object(b"not gzip", None)[0] == "invalid_gzip_or_json"
     assert AU.decode_object(gz("   "), None)[0] == "invalid_gzip_or_json"
@@ -150,3 +150,27 @@ def test_changes_near_merges_match_pairwise_counting(spark):
     day = timedelta(hours=24)
     expected = {f"c{i}": sum(abs(t - m) <= day for m in merge_times) for i, t in enumerate(change_times)}
     assert got == {k: v for k, v in expected.items() if v > 0}
+
+
+def test_lines_of_a_very_large_object_are_all_read():
+    # An object made up for this test that unpacks to more than 100 MiB, and a truncated one.
+    import gzip
+
+    import pandas as pd
+
+    line = "x" * (1 << 20)
+    content = gzip.compress("\n".join([line] * 103).encode(), 1)
+    batch = pd.DataFrame({"object_key": ["a", "b"], "content": [content, content[:1000]]})
+    frames = list(AU._line_batches(iter([batch])))
+    assert sum(len(f) for f in frames) == 103
+    assert max(len(f) for f in frames) < 20
+
+
+def test_replay_counts_unversioned_objects(spark):
+    from telemetra.jobs.audit import replay_summary
+
+    selected = spark.createDataFrame([("k", None), ("k", "v")], "object_key string, object_version string")
+    bronze = spark.createDataFrame([("k", None)] * 3, "source_object_key string, source_object_version string")
+    rejects = spark.createDataFrame([("k", "v", None)], "source_object_key string, source_object_version string, source_record_index int")
+    found = {r.object_version: tuple(r)[2:] for r in replay_summary(selected, bronze, rejects).collect()}
+    assert found == {None: (3, 0, False), "v": (0, 1, True)}
