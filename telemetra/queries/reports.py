@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import reports as R
@@ -15,8 +17,22 @@ def billing_bronze(spark: SparkSession, root: str) -> DataFrame:
     return R.billing_bronze(raw.report_responses(spark, root))
 
 
-def usage_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return R.usage_bronze(raw.report_responses(spark, root), raw.usage_report_lines(spark, root))
+Days = tuple[date | None, date | None]
+EVERY_DAY: Days = (None, None)
+SERIES_DAYS: Days = (A.DEFAULT_START, A.DEFAULT_END)
+
+
+def days_before(days: int) -> Days:
+    """The report days that a question about the last ``days`` days before its default date reads."""
+    return A.DEFAULT_AS_OF - timedelta(days=days), A.DEFAULT_AS_OF - timedelta(days=1)
+
+
+def usage_bronze(spark: SparkSession, root: str, report_types: tuple[str, ...] | None = None, days: Days = EVERY_DAY) -> DataFrame:
+    """Usage records of the chosen report types (None: all) and report days, first and last included."""
+    return R.usage_bronze(
+        R.select_reports(raw.report_responses(spark, root), report_types, *days),
+        R.select_reports(raw.usage_report_lines(spark, root), report_types, *days),
+    )
 
 
 def labelled_reports(spark: SparkSession, root: str, billing: bool = True, usage: bool = True) -> DataFrame:
@@ -28,16 +44,20 @@ def labelled_reports(spark: SparkSession, root: str, billing: bool = True, usage
     return R.label_reports(combined)
 
 
-def enterprise_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.enterprise_usage_daily(labelled_reports(spark, root, billing=False))
+def labelled_usage(spark: SparkSession, root: str, report_types: tuple[str, ...], days: Days) -> DataFrame:
+    return R.label_reports(R.combine_bronze(None, usage_bronze(spark, root, report_types, days)))
+
+
+def enterprise_records(spark: SparkSession, root: str, days: Days = EVERY_DAY) -> DataFrame:
+    return R.enterprise_usage_daily(labelled_usage(spark, root, ("enterprise",), days))
 
 
-def user_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.user_usage_daily(labelled_reports(spark, root, billing=False))
+def user_records(spark: SparkSession, root: str, days: Days = EVERY_DAY) -> DataFrame:
+    return R.user_usage_daily(labelled_usage(spark, root, ("users",), days))
 
 
-def repository_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.repository_usage_daily(labelled_reports(spark, root, billing=False))
+def repository_records(spark: SparkSession, root: str, days: Days = EVERY_DAY) -> DataFrame:
+    return R.repository_usage_daily(labelled_usage(spark, root, ("repositories",), days))
 
 
 # -- bronze -------------------------------------------------------------------
@@ -73,7 +93,7 @@ def repository_usage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_team_memberships_daily(spark: SparkSession, root: str) -> DataFrame:
-    return R.user_team_memberships_daily(labelled_reports(spark, root, billing=False))
+    return R.user_team_memberships_daily(labelled_usage(spark, root, ("user_teams",), EVERY_DAY))
 
 
 def report_quarantined_records(spark: SparkSession, root: str) -> DataFrame:
@@ -103,15 +123,15 @@ def report_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enterprise_adoption(spark: SparkSession, root: str) -> DataFrame:
-    return A.enterprise_adoption(enterprise_records(spark, root))
+    return A.enterprise_adoption(enterprise_records(spark, root, days_before(30)))
 
 
 def telemetry_health(spark: SparkSession, root: str) -> DataFrame:
-    return A.telemetry_health(enterprise_records(spark, root))
+    return A.telemetry_health(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def agents_window_usage(spark: SparkSession, root: str) -> DataFrame:
-    return A.agents_window_usage(enterprise_records(spark, root))
+    return A.agents_window_usage(enterprise_records(spark, root, days_before(30)))
 
 
 def breakdown_availability(spark: SparkSession, root: str) -> DataFrame:
@@ -119,88 +139,88 @@ def breakdown_availability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return A.client_traffic(enterprise_records(spark, root))
+    return A.client_traffic(enterprise_records(spark, root, days_before(30)))
 
 
 def client_model_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return A.client_model_traffic(enterprise_records(spark, root))
+    return A.client_model_traffic(enterprise_records(spark, root, days_before(30)))
 
 
 def customization_interactions(spark: SparkSession, root: str) -> DataFrame:
-    return A.customization_interactions(enterprise_records(spark, root))
+    return A.customization_interactions(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def telemetry_gap_users(spark: SparkSession, root: str) -> DataFrame:
-    return A.telemetry_gap_users(user_records(spark, root))
+    return A.telemetry_gap_users(user_records(spark, root, days_before(7)))
 
 
 def adoption_phase_users(spark: SparkSession, root: str) -> DataFrame:
-    return A.adoption_phase_users(user_records(spark, root))
+    return A.adoption_phase_users(user_records(spark, root, days_before(30)))
 
 
 def user_client_usage(spark: SparkSession, root: str) -> DataFrame:
-    return A.user_client_usage(user_records(spark, root))
+    return A.user_client_usage(user_records(spark, root, days_before(30)))
 
 
 def customization_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return A.customization_breadth(user_records(spark, root))
+    return A.customization_breadth(user_records(spark, root, SERIES_DAYS))
 
 
 def team_usage_daily(spark: SparkSession, root: str) -> DataFrame:
     # Two silver tables come from the same labelled rows: stage them once.
-    labelled = stage(labelled_reports(spark, root, billing=False))
+    labelled = stage(labelled_usage(spark, root, ("users", "user_teams"), SERIES_DAYS))
     return A.team_usage_daily(R.user_team_memberships_daily(labelled), R.user_usage_daily(labelled))
 
 
 def review_stage_times(spark: SparkSession, root: str) -> DataFrame:
-    return A.review_stage_times(repository_records(spark, root))
+    return A.review_stage_times(repository_records(spark, root, SERIES_DAYS))
 
 
 def review_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return A.review_outcomes(repository_records(spark, root))
+    return A.review_outcomes(repository_records(spark, root, days_before(30)))
 
 
 def repository_pr_activity(spark: SparkSession, root: str) -> DataFrame:
-    return A.repository_pr_activity(repository_records(spark, root))
+    return A.repository_pr_activity(repository_records(spark, root, SERIES_DAYS))
 
 
 # -- dashboard series -----------------------------------------------------------
 
 def dash_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return D.active_users(enterprise_records(spark, root))
+    return D.active_users(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_interactions(spark: SparkSession, root: str) -> DataFrame:
-    return D.interactions(enterprise_records(spark, root))
+    return D.interactions(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_acceptance_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return D.acceptance_ratio(enterprise_records(spark, root))
+    return D.acceptance_ratio(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_lines_changed(spark: SparkSession, root: str) -> DataFrame:
-    return D.lines_changed(enterprise_records(spark, root))
+    return D.lines_changed(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_users_by_surface(spark: SparkSession, root: str) -> DataFrame:
-    return D.users_by_surface(enterprise_records(spark, root))
+    return D.users_by_surface(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_requests_by_client(spark: SparkSession, root: str) -> DataFrame:
-    return D.requests_by_client(enterprise_records(spark, root))
+    return D.requests_by_client(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_client_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return D.client_tokens(enterprise_records(spark, root))
+    return D.client_tokens(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_customization_categories(spark: SparkSession, root: str) -> DataFrame:
-    return D.customization_categories(enterprise_records(spark, root))
+    return D.customization_categories(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_reported_pr_activity(spark: SparkSession, root: str) -> DataFrame:
-    return D.reported_pr_activity(enterprise_records(spark, root))
+    return D.reported_pr_activity(enterprise_records(spark, root, SERIES_DAYS))
 
 
 def dash_interactions_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return D.interactions_per_user(enterprise_records(spark, root))
+    return D.interactions_per_user(enterprise_records(spark, root, SERIES_DAYS))

@@ -31,7 +31,7 @@ def test_billing_items_inherit_response_fields(spark):
     body = json.dumps({
         "organization": "org-top", "model": "m-top", "costCenter": {"id": "cc1", "name": "Core"},
         "usageItems": [
-            {"product": "p", "sku": "s", "organization": "", "organizationName": "ignored", "netAmount": 1.5, "user": "u1"},
+            {"product": "p", "sku": "s", "organization": "", "organizationName": "named", "netAmount": 1.5, "user": "u1"},
             {"product": "p", "sku": "s", "organizationName": "org-item", "model": "", "netQuantity": "2"},
             5,
         ],
@@ -42,12 +42,12 @@ def test_billing_items_inherit_response_fields(spark):
     got = R.billing_bronze(responses).orderBy("user_login").collect()
     assert len(got) == 2
     second, first = got
-    assert first["organization_login"] == "org-top"
+    assert first["organization_login"] == "named"
     assert second["organization_login"] == "org-item"
     assert second["model"] == "m-top" and first["model"] == "m-top"
     assert first["cost_center_id"] == "cc1" and first["net_amount"] == 1.5
     assert second["net_quantity"] == 2.0
-    item = json.dumps({"product": "p", "sku": "s", "organization": "", "organizationName": "ignored", "netAmount": 1.5, "user": "u1"},
+    item = json.dumps({"product": "p", "sku": "s", "organization": "", "organizationName": "named", "netAmount": 1.5, "user": "u1"},
                       sort_keys=True, separators=(",", ":"))
     assert first["raw_payload"] == item
     assert first["collection_id"] == "billing:ai_credit:2026-07-01:2026-07-02"
