@@ -9,17 +9,20 @@ from telemetra.operators import audit as AU
 from telemetra.plans import audit_analytics as A
 from telemetra.plans import audit_dashboards as D
 from telemetra.plans import usage_records as U
-from telemetra.queries.webhooks import canonical_with, family
+from telemetra.queries.webhooks import canonical_columns, family
 from telemetra.sources import raw
 
 
-def normalized(spark: SparkSession, root: str) -> DataFrame:
-    """Every decoded record with its typed columns and reason (null when it normalises)."""
-    return AU.normalize_records(AU.decode_objects(raw.audit_objects(spark, root)))
+DOCUMENT_COLUMNS = ("document_id", "record_family", "normalized_at", "source_object_key", "source_record_index")
 
 
-def bronze(spark: SparkSession, root: str) -> DataFrame:
-    return AU.bronze_rows(normalized(spark, root))
+def normalized(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Every decoded record with its typed columns (or those named) and reason (null when it normalises)."""
+    return AU.normalize_records(AU.decode_objects(raw.audit_objects(spark, root)), columns=columns or None)
+
+
+def bronze(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return AU.bronze_rows(normalized(spark, root, *columns))
 
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
@@ -55,35 +58,38 @@ def raw_audit_action_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_recent(spark: SparkSession, root: str) -> DataFrame:
-    return A.recent(bronze(spark, root))
+    records = bronze(
+        spark, root, "event_timestamp", "action", "actor", "organization", "repository", "document_id", "record_family", "source_object_key", "source_record_index"
+    )
+    return A.recent(records)
 
 
 def audit_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return A.hourly_activity(bronze(spark, root))
+    return A.hourly_activity(bronze(spark, root, "event_timestamp", "action_category", "actor", "repository"))
 
 
 def audit_normalization_latency(spark: SparkSession, root: str) -> DataFrame:
-    return A.normalization_latency(bronze(spark, root))
+    return A.normalization_latency(bronze(spark, root, "action_category", "normalized_at", "event_timestamp"))
 
 
 def audit_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return A.duplicates(bronze(spark, root))
+    return A.duplicates(bronze(spark, root, "document_id", "source_object_key", "source_object_version", "normalized_at"))
 
 
 def audit_integrity_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return A.integrity_conflicts(bronze(spark, root))
+    return A.integrity_conflicts(bronze(spark, root, "document_id", "payload_sha256", "normalized_at"))
 
 
 def audit_api_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return A.api_outcomes(bronze(spark, root))
+    return A.api_outcomes(bronze(spark, root, "action", "request_method", "route", "status_code", "actor"))
 
 
 def audit_object_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return A.object_reconciliation(bronze(spark, root))
+    return A.object_reconciliation(bronze(spark, root, "source_bucket", "source_object_key", "source_object_version", "source_record_index"))
 
 
 def audit_webhook_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return A.webhook_correlation(bronze(spark, root), canonical_with(spark, root, keep_payload=False))
+    return A.webhook_correlation(bronze(spark, root, "repository_id", "event_timestamp"), canonical_columns(spark, root, "repository_id", "event_at"))
 
 
 def canonical_audit_events(spark: SparkSession, root: str) -> DataFrame:
@@ -113,19 +119,19 @@ def complete_response_tokens(spark: SparkSession, root: str) -> DataFrame:
 # -- dashboard series -----------------------------------------------------------
 
 def dash_audit_events(spark: SparkSession, root: str) -> DataFrame:
-    return D.audit_events(bronze(spark, root))
+    return D.audit_events(bronze(spark, root, *DOCUMENT_COLUMNS, "actor"))
 
 
 def dash_audit_top_categories(spark: SparkSession, root: str) -> DataFrame:
-    return D.top_categories(bronze(spark, root))
+    return D.top_categories(bronze(spark, root, *DOCUMENT_COLUMNS, "action_category"))
 
 
 def dash_audit_operations(spark: SparkSession, root: str) -> DataFrame:
-    return D.operations(bronze(spark, root))
+    return D.operations(bronze(spark, root, *DOCUMENT_COLUMNS, "operation_type"))
 
 
 def dash_audit_delay(spark: SparkSession, root: str) -> DataFrame:
-    return D.delay(bronze(spark, root))
+    return D.delay(bronze(spark, root, *DOCUMENT_COLUMNS, "event_timestamp"))
 
 
 def audit_daily_rollup(spark: SparkSession, root: str) -> DataFrame:

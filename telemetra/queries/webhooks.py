@@ -27,8 +27,12 @@ def canonical_with(
     return W.split_batch(labelled, keep_payload=keep_payload).canonical
 
 
+def canonical_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return W.canonical_columns(W.label_deliveries(_bronze(spark, root)), columns)
+
+
 def family(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return W.family_table(canonical_with(spark, root, (name,), keep_payload=False), name)
+    return W.family_events(W.label_deliveries(_bronze(spark, root), families=(name,)), name)
 
 
 # -- refined tables ---------------------------------------------------------

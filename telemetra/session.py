@@ -44,12 +44,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local test session) is a fresh temporary folder taken and recorded.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a
+    session that runs in this process alone takes a fresh temporary folder and
+    records it; on a cluster, whose executors would not see such a folder,
+    this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if master.startswith("local-cluster") or not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="telemetra-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     try:

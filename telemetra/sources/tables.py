@@ -82,18 +82,17 @@ def upsert(
         decided = incoming.join(prior, incoming[key] == prior[f"_stored_{key}"], "left")
         # Computed from the table about to be overwritten: freeze it first.
         incoming = stage(decided.where(F.col(f"_stored_{key}").isNull() | keep_incoming).select(*columns))
-    if stored.isEmpty():
-        _overwrite_partitions(incoming, table, partition)
-        spark.catalog.refreshTable(table)
-        return
     keys = incoming.select(key)
     moved_from = stored.join(keys, key, "left_semi").select(partition)
-    affected = incoming.select(partition).union(moved_from).distinct()
-    kept = stored.join(affected, partition, "left_semi").join(keys, key, "left_anti").select(*columns)
-    merged = stage(kept.unionByName(incoming).select(*columns))
-    days = [r[0] for r in affected.collect()]
+    # One value per affected day: they become literals, so only those partitions are read.
+    days = [r[0] for r in incoming.select(partition).union(moved_from).distinct().collect()]
     if not days:
         return
+    affected = F.col(partition).isin([d for d in days if d is not None])
+    if None in days:
+        affected = affected | F.col(partition).isNull()
+    kept = stored.where(affected).join(keys, key, "left_anti").select(*columns)
+    merged = stage(kept.unionByName(incoming).select(*columns))
     _overwrite_partitions(merged.select(*columns), table, partition)
     remaining = {r[0] for r in merged.select(partition).distinct().collect()}
     for day in days:
