@@ -19,16 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 512
 MAX_ID = (1 << 16) - 1
 
 # Symbols: the order-2 id; the order-1 id; a recent id by its slot; ids below 2^12 and 2^16 as they are.
 ORDER_2, ORDER_1, RECENT, SHORT, LONG = range(5)
-RECENT_BITS, SHORT_BITS, LONG_BITS = 9, 12, 16
+RECENT_BITS, SHORT_BITS, LONG_BITS = 8, 12, 16
 RAW_BITS = np.array([0, 0, RECENT_BITS, SHORT_BITS, LONG_BITS], np.uint64)
 # A distribution is a 64-bit number of four 16-bit fields: where symbols 1 to 4 begin, out of 2^14.
 SCALE_BITS, RATE = 14, 5
-SLOTS_1, SLOTS_2 = 10, 11  # bits of the tables of followers
+SLOTS_1, SLOTS_2 = 8, 9  # bits of the tables of followers
 
 _FIELDS = np.uint64(0x0001000100010001)
 _WORD, _LOW_WORD = np.uint64(32), np.uint64((1 << 32) - 1)
