@@ -3,8 +3,9 @@
 Two lines match if at least four fifths of their distinct words are common.
 All matches are found by an exact set-similarity join: with every line's
 words ordered by rarity, matching lines share one of their few rarest words,
-so only those are joined; the lines' lengths and the word's place in both
-bound how many words can be common; and what passes is compared word by word.
+so only those are joined; the lines' lengths, the word's place in both and a
+64-bit sketch of all their words bound how many words can be common; and what
+passes is compared word by word.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ from telemetra.sources.tables import stage
 # Lines match at 4/5 common words: 9 * common >= 4 * (words of one + words of the other).
 SHARE = (4, 5)
 BUCKETS = 4096
-
+# Up to so many candidate lines are broadcast to fetch their words; more are joined by a shuffle.
+BROADCAST_LINES = 500_000
 
 SPACES = " \t\x0b\x0c\r"
 
 
-def line_words(line: Column) -> Column:
-    """The distinct words of a line, lower-cased."""
+def all_words(line: Column) -> Column:
+    """The words of a line in order, lower-cased."""
     spaced = F.translate(F.lower(line), SPACES, " " * len(SPACES))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def worded(line: Column) -> Column:
@@ -38,44 +40,74 @@ def numbered_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("line", "content"))
 
 
-def word_set(line: Column) -> Column:
-    """A hash that lines of the same distinct words share."""
-    return F.xxhash64(F.sort_array(line_words(line)))
-
-
 def rarity(lines: DataFrame) -> Column:
     """Position of each hash bucket of words by how often they occur, as a constant array of fixed size.
 
     Any order of words gives the same matches; putting frequent words last
     only keeps them out of the join.
     """
-    counted = lines.select(F.explode(line_words(F.col("content"))).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
+    counted = lines.select(F.explode(all_words(F.col("content"))).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
     counts = dict(tuple(r) for r in counted.collect())
     order = {bucket: place for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counts.get(b, 0), b)))}
     return F.from_json(F.lit(str([order[b] for b in range(BUCKETS)])), "array<int>")
 
 
-def matches(classes: DataFrame, ranks: Column) -> DataFrame:
-    """Pairs (a, b) of word sets that match; ``classes`` has one row (same, first) per word set."""
-    words = line_words(F.col("first.content"))
+def word_keys(line: Column, ranks: Column) -> Column:
+    """A sorted number for each distinct word of a line: its rarity in the high bits, its hash below."""
 
     def key(word: Column) -> Column:
         code = F.xxhash64(word)
         return F.shiftleft(F.element_at(ranks, (F.pmod(code, F.lit(BUCKETS)) + 1).cast("int")).cast("bigint"), 51).bitwiseOR(F.shiftrightunsigned(code, 13))
 
-    ordered = classes.select("same", F.sort_array(F.transform(words, key)).alias("keys"))
-    size = F.size("keys")
-    prefix = F.slice("keys", F.lit(1), size - F.ceil(size * SHARE[0] / SHARE[1]).cast("int") + 1)
-    # "left" is how many words a line has from this one on: all that can still be common.
-    rare = ordered.select("same", size.alias("size"), F.posexplode(prefix).alias("place", "key")).select("key", "same", "size", (F.col("size") - F.col("place")).alias("left"))
-    a, b = rare.toDF("key", "same_a", "size_a", "left_a"), rare.toDF("key", "same_b", "size_b", "left_b")
-    near = (F.col("same_a") < F.col("same_b")) & (9 * F.least("left_a", "left_b") >= 4 * (F.col("size_a") + F.col("size_b")))
-    pairs = a.join(b, "key").where(near).select("same_a", "same_b").distinct()
-    full_a, full_b = (classes.select(F.col("same").alias(f"same_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab")
-    both = pairs.join(full_a, "same_a").join(full_b, "same_b")
-    words_a, words_b = line_words(F.col("first_a.content")), line_words(F.col("first_b.content"))
-    common = F.size(F.array_intersect(words_a, words_b))
-    return both.where(9 * common >= 4 * (F.size(words_a) + F.size(words_b)))
+    return F.sort_array(F.array_distinct(F.transform(all_words(line), key)))
+
+
+def sketch(keys: Column) -> Column:
+    """64 bits, one of them set for each word."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(keys, F.lit(0).cast("bigint"), lambda bits, key: bits.bitwiseOR(F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int"))))
+
+
+def candidates(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of word sets that may match: all that do, and few others.
+
+    Of two matching sets the longer shares one of its rarest fifth of words
+    with the rarest ninth of the other.
+    """
+
+    def rarest(kept: tuple[int, int], side: str) -> DataFrame:
+        length = F.col("size") - F.ceil(F.col("size") * kept[0] / kept[1]).cast("int") + 1
+        words = classes.select("same", "size", "bits", F.posexplode(F.slice("rare", F.lit(1), length)).alias("place", "key"))
+        # "left" is how many words a line has from this one on: all that can still be common.
+        return words.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("same", "size", "bits")), (F.col("size") - F.col("place")).alias(f"left_{side}"))
+
+    needed = 4 * (F.col("size_a") + F.col("size_b"))
+
+    def enough(side: str, other: str) -> Column:
+        missing = F.bit_count(F.col(f"bits_{side}").bitwiseAND(F.bitwise_not(f"bits_{other}")))
+        return 9 * (F.col(f"size_{side}") - missing) >= needed
+
+    ordered = F.struct("size_a", "same_a") < F.struct("size_b", "same_b")
+    near = ordered & (9 * F.least("left_a", "left_b") >= needed) & enough("a", "b") & enough("b", "a")
+    return rarest((8, 9), "a").join(rarest(SHARE, "b"), "key").where(near).select("same_a", "same_b").distinct()
+
+
+def later_lines(lines: DataFrame, classes: DataFrame, ranks: Column) -> DataFrame:
+    """The word sets (``same``) whose first line matches an earlier line of other words."""
+    pairs = stage(candidates(classes))
+    either = pairs.select(F.explode(F.array("same_a", "same_b")).alias("same")).distinct()
+    wanted = stage(classes.join(either, "same", "left_semi").select(F.col("first.doc_id").alias("id"), F.col("first.line").alias("number")))
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    chosen = lines.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("line") == F.col("number")), "left_semi")
+    words = stage(
+        chosen.select(F.xxhash64(word_keys(F.col("content"), ranks)).alias("same"), F.struct("doc_id", "line").alias("first"), F.array_distinct(all_words(F.col("content"))).alias("words"))
+        .groupBy("same").agg(F.min("first").alias("first"), F.any_value("words").alias("words"))
+    )
+    a, b = (words.select(*(F.col(c).alias(f"{c}_{side}") for c in words.columns)) for side in "ab")
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    found = pairs.join(a, "same_a").join(b, "same_b").where(9 * common >= 4 * (F.size("words_a") + F.size("words_b")))
+    return found.select(F.when(F.col("first_a") < F.col("first_b"), F.col("same_b")).otherwise(F.col("same_a")).alias("same")).distinct()
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -88,15 +120,21 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines of equal number do not repeat each other.
     """
     lines = numbered_lines(documents, doc_id, text)
-    spoken = lines.where(worded(F.col("content")))
-    classes = spoken.groupBy(word_set(F.col("content")).alias("same")).agg(F.min(F.struct("doc_id", "line", "content")).alias("first"))
-    found = matches(classes, rarity(spoken))
-    place_a, place_b = (F.struct(f"first_{x}.doc_id", f"first_{x}.line") for x in "ab")
-    later = stage(found.select(F.when(place_a < place_b, F.col("same_b")).otherwise(F.col("same_a")).alias("same")).distinct())
-    places = stage(lines.select("doc_id", "line", F.when(worded(F.col("content")), word_set(F.col("content"))).alias("same")))
+    spoken = worded(F.col("content"))
+    ranks = rarity(lines.where(spoken))
+    keyed = lines.select("doc_id", "line", F.when(spoken, word_keys(F.col("content"), ranks)).alias("keys"))
+    size = F.size("keys")
+    rare = F.slice("keys", F.lit(1), size - F.ceil(size * SHARE[0] / SHARE[1]).cast("int") + 1)
+    places = stage(
+        keyed.select("doc_id", "line", F.when(F.col("keys").isNotNull(), F.xxhash64("keys")).alias("same"), size.alias("size"), sketch(F.col("keys")).alias("bits"), F.when(F.col("keys").isNotNull(), rare).alias("rare"))
+    )
+    classes = places.where("same is not null").groupBy("same").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), *(F.any_value(c).alias(c) for c in ("size", "bits", "rare"))
+    )
+    later = stage(later_lines(lines, classes, ranks))
     firsts = places.where("same is not null").groupBy("same").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     decided = stage(firsts.join(later.withColumn("later", F.lit(True)), "same", "full").select("same", "first", "later"))
-    marked = places.join(decided, "same", "left")
+    marked = places.select("doc_id", "line", "same").join(decided, "same", "left")
     repeat = F.coalesce("later", ~F.struct("doc_id", "line").eqNullSafe(F.col("first")) & F.col("first").isNotNull())
     numbers = F.array_sort(F.collect_list(F.when(repeat, F.col("line"))))
     return marked.groupBy("doc_id").agg(F.count("*").alias("n_lines"), numbers.alias("repeats"))
