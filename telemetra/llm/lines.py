@@ -3,8 +3,8 @@
 Two lines match if at least four fifths of their distinct words are common.
 All matches are found by an exact set-similarity join: with every line's
 words ordered by rarity, matching lines share one of their few rarest words,
-so only those are joined; the lines' lengths, the word's place in both and a
-64-bit sketch of all their words bound how many words can be common; and what
+so only those are joined; the lines' lengths, the word's place in both and
+16-bit hashes of all their words bound how many words can be common; and what
 passes is compared word by word.
 """
 
@@ -62,10 +62,9 @@ def word_keys(line: Column, ranks: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(all_words(line), key)))
 
 
-def sketch(keys: Column) -> Column:
-    """64 bits, one of them set for each word."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(keys, F.lit(0).cast("bigint"), lambda bits, key: bits.bitwiseOR(F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int"))))
+def short_hashes(keys: Column) -> Column:
+    """16 bits of each word's hash: common words have common ones."""
+    return F.array_distinct(F.transform(keys, lambda key: (key.bitwiseAND(65535) - 32768).cast("smallint")))
 
 
 def candidates(classes: DataFrame) -> DataFrame:
@@ -77,19 +76,18 @@ def candidates(classes: DataFrame) -> DataFrame:
 
     def rarest(kept: tuple[int, int], side: str) -> DataFrame:
         length = F.col("size") - F.ceil(F.col("size") * kept[0] / kept[1]).cast("int") + 1
-        words = classes.select("same", "size", "bits", F.posexplode(F.slice("rare", F.lit(1), length)).alias("place", "key"))
+        words = classes.select("same", "size", F.posexplode(F.slice("rare", F.lit(1), length)).alias("place", "key"))
         # "left" is how many words a line has from this one on: all that can still be common.
-        return words.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("same", "size", "bits")), (F.col("size") - F.col("place")).alias(f"left_{side}"))
+        return words.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("same", "size")), (F.col("size") - F.col("place")).alias(f"left_{side}"))
 
     needed = 4 * (F.col("size_a") + F.col("size_b"))
 
-    def enough(side: str, other: str) -> Column:
-        missing = F.bit_count(F.col(f"bits_{side}").bitwiseAND(F.bitwise_not(f"bits_{other}")))
-        return 9 * (F.col(f"size_{side}") - missing) >= needed
-
     ordered = F.struct("size_a", "same_a") < F.struct("size_b", "same_b")
-    near = ordered & (9 * F.least("left_a", "left_b") >= needed) & enough("a", "b") & enough("b", "a")
-    return rarest((8, 9), "a").join(rarest(SHARE, "b"), "key").where(near).select("same_a", "same_b").distinct()
+    near = ordered & (9 * F.least("left_a", "left_b") >= needed)
+    pairs = rarest((8, 9), "a").join(rarest(SHARE, "b"), "key").where(near).select("same_a", "same_b").distinct()
+    a, b = (classes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("same", "size", "short"))) for side in "ab")
+    missing = F.size(F.array_except("short_a", "short_b"))
+    return pairs.join(a, "same_a").join(b, "same_b").where(9 * (F.col("size_a") - missing) >= needed).select("same_a", "same_b")
 
 
 def later_lines(lines: DataFrame, classes: DataFrame, ranks: Column) -> DataFrame:
@@ -126,10 +124,10 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     size = F.size("keys")
     rare = F.slice("keys", F.lit(1), size - F.ceil(size * SHARE[0] / SHARE[1]).cast("int") + 1)
     places = stage(
-        keyed.select("doc_id", "line", F.when(F.col("keys").isNotNull(), F.xxhash64("keys")).alias("same"), size.alias("size"), sketch(F.col("keys")).alias("bits"), F.when(F.col("keys").isNotNull(), rare).alias("rare"))
+        keyed.select("doc_id", "line", F.when(F.col("keys").isNotNull(), F.xxhash64("keys")).alias("same"), size.alias("size"), short_hashes(F.col("keys")).alias("short"), F.when(F.col("keys").isNotNull(), rare).alias("rare"))
     )
     classes = places.where("same is not null").groupBy("same").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), *(F.any_value(c).alias(c) for c in ("size", "bits", "rare"))
+        F.min(F.struct("doc_id", "line")).alias("first"), *(F.any_value(c).alias(c) for c in ("size", "short", "rare"))
     )
     later = stage(later_lines(lines, classes, ranks))
     firsts = places.where("same is not null").groupBy("same").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
