@@ -17,7 +17,7 @@ from telemetra.sources.tables import stage
 
 # Lines match at 4/5 common words: 9 * common >= 4 * (words of one + words of the other).
 SHARE = (4, 5)
-BUCKETS = 4096
+BUCKETS = 1 << 16
 # Up to so many candidate lines are broadcast to fetch their words; more are joined by a shuffle.
 BROADCAST_LINES = 500_000
 
@@ -57,7 +57,7 @@ def word_keys(line: Column, ranks: Column) -> Column:
 
     def key(word: Column) -> Column:
         code = F.xxhash64(word)
-        return F.shiftleft(F.element_at(ranks, (F.pmod(code, F.lit(BUCKETS)) + 1).cast("int")).cast("bigint"), 51).bitwiseOR(F.shiftrightunsigned(code, 13))
+        return F.shiftleft(F.element_at(ranks, (F.pmod(code, F.lit(BUCKETS)) + 1).cast("int")).cast("bigint"), 46).bitwiseOR(F.shiftrightunsigned(code, 18))
 
     return F.sort_array(F.array_distinct(F.transform(all_words(line), key)))
 
