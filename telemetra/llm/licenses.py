@@ -1,8 +1,9 @@
 """Detect licence notices by ordered signature rules.
 
 A rule is a regular expression over the text's words (lower-cased, single
-spaces between) with a label and a priority. Rules are gated by keywords, so a text
-without any keyword is only counted. Where detections overlap, one that lies
+spaces between; a "+" stays with the number before it) with a label and a
+priority. Rules are gated by keywords, alone or joined to a version ("gplv2"),
+so a text without any keyword is only counted. Where detections overlap, one that lies
 within another of at least its priority is suppressed.
 """
 
@@ -28,7 +29,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Label, keyword, names in a text, versions, name in file tags. A version is written "2 0" as a word pattern.
 FAMILIES = (
     ("gpl", "gnu|gpl", "gnu general public licen[cs]e|gnu gpl|gpl", ("1.0", "2.0", "3.0"), "gpl"),
-    ("lgpl", "lesser|library|lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl", ("2.0", "2.1", "3.0"), "lgpl"),
+    ("lgpl", "lesser|library|lgpl", "(?:gnu )?(?:library or )?(?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl", ("2.0", "2.1", "3.0"), "lgpl"),
     ("agpl", "affero|agpl", "(?:gnu )?affero general public licen[cs]e|gnu agpl|agpl", ("1.0", "3.0"), "agpl"),
     ("gfdl", "documentation|gfdl", "gnu free documentation licen[cs]e|gfdl", ("1.1", "1.2", "1.3"), "gfdl"),
     ("apache", "apache", "apache(?: software)? licen[cs]e", ("1.0", "1.1", "2.0"), "apache"),
@@ -44,7 +45,7 @@ FAMILIES = (
     ("ecl", "educational", "educational community licen[cs]e", ("1.0", "2.0"), "ecl"),
     ("cpl", "common|cpl", "common public licen[cs]e|cpl", ("1.0",), "cpl"),
     ("upl", "universal|upl", "universal permissive licen[cs]e|upl", ("1.0",), "upl"),
-    ("cecill", "cecill", "cecill(?: free software licen[cs]e)?", ("1.0", "1.1", "2.0", "2.1"), "cecill"),
+    ("cecill", "cecill", "cecill(?:(?: free software)? licen[cs]e(?: agreement)?)?", ("1.0", "1.1", "2.0", "2.1"), "cecill"),
     ("odbl", "odbl|database", "open (?:data commons )?database licen[cs]e|odbl", ("1.0",), "odbl"),
     ("python", "python|psf", "python software foundation licen[cs]e|psf licen[cs]e", ("2.0",), "psf"),
 )
@@ -54,11 +55,12 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 #: Label, keyword, pattern, priority of notices that have no versions.
 NOTICES = (
-    ("mit", "mit|granted", "mit licen[cs]e|licensed under (?:the )?mit|permission is hereby granted free of charge to any person obtaining a copy", 60),
-    ("isc", "isc|granted", "isc licen[cs]e|permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 60),
+    ("mit", "mit|granted", "mit(?: x11)? licen[cs]ed?|(?:licen[cs]ed|released|distributed) under (?:the )?(?:terms of the )?mit|permission is hereby granted free of charge to any person obtaining a copy", 60),
+    ("isc", "isc|granted", "isc licen[cs]e|permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted", 60),
     ("bsd", "bsd|redistribution", "bsd licen[cs]e|bsd style|redistribution and use in source and binary forms with or without modification are permitted", 50),
-    ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd(?: licen[cs]e)?|bsd (?:2|two) clause", 60),
-    ("bsd-3-clause", "bsd|neither", "(?:new|modified|revised|3 clause|three clause) bsd(?: licen[cs]e)?|bsd (?:3|three) clause|neither the name of .{1,80}? may be used to endorse or promote products", 60),
+    ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd(?: licen[cs]e)?|bsd (?:2|two) clause|(?:licen[cs]e )?bsd2|licen[cs]e bsd 2", 60),
+    ("bsd-3-clause", "bsd|neither|endorse", "(?:new|modified|revised|3 clause|three clause) bsd(?: licen[cs]e)?|bsd (?:3|three) clause|(?:licen[cs]e )?bsd3|licen[cs]e bsd 3|neither the names? of (?:(?!neither )[^ ]+ )+?may be used to endorse or promote products"
+     "|the names? of (?:(?!names? of )[^ ]+ )+?may not be used to endorse or promote products", 60),
     ("bsd-4-clause", "bsd|advertising", "(?:original|4 clause|four clause) bsd(?: licen[cs]e)?|bsd (?:4|four) clause|all advertising materials mentioning features or use of this software", 60),
     ("zlib", "zlib|warranty", "zlib licen[cs]e|this software is provided as is without any express or implied warranty in no event will the authors", 60),
     ("unlicense", "unlicense|unencumbered", "the unlicense|this is free and unencumbered software released into the public domain", 60),
@@ -69,10 +71,17 @@ NOTICES = (
     ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain", 40),
     ("creative-commons", "commons", "creative commons(?: licen[cs]e)?", 20),
     ("copyright", "copyright", "copyright(?: c)? (?:19|20)[0-9]{2}", 10),
-    ("proprietary", "proprietary|confidential", "proprietary and confidential|unauthori[sz]ed copying of this (?:file|software)", 40),
+    ("proprietary", "proprietary|confidential", "proprietary and confidential|licen[cs]e proprietary|unauthori[sz]ed copying of this (?:file|software)", 40),
     ("unknown-license", "licensed|license", "(?:is|are) licensed under|see (?:the )?licen[cs]e(?: file)? for", 5),
 )
 
+#: What may stand between a licence's name and its version, and what lets a reader choose later versions.
+PUBLISHED = "(?: as published by (?:the )?[^ ]+(?: [^ ]+)? foundation(?: inc)?)?(?: either)?"
+LATER = r"(?: of the licen[cs]e)?(?:\+| (?:or|and) (?:at your option )?(?:any )?(?:later|newer|greater|higher|above)(?: versions?)?)"
+#: What stands before an identifier that declares a licence: the field of package metadata or a file tag, or an alternative and "or".
+ALTERNATIVES = ("apache 2 0 ", *(f"{end} {word} " for end in (" 0", " 1", "clause", "only", "later", "note", "exception") for word in ("or", "and")))
+DECLARED = rf"(?:(?:spdx )?licen[cs]es?(?: (?:identifier|expression|type|name|text|id))? |{'|'.join(f'(?<={end})' for end in ALTERNATIVES)})"
+
 
 class Rule(NamedTuple):
     label: str
@@ -82,26 +91,40 @@ class Rule(NamedTuple):
 
 
 def _version(version: str) -> str:
-    """Pattern of a version as words; ".0" may be left out."""
+    """Pattern of a version as words; ".0" may be left out, but "2" is not the start of "2 1"."""
     major, minor = version.split(".")
-    return rf"{major}(?: {minor})?(?! [0-9])" if minor == "0" else f"{major} {minor}"
+    return f"{major}(?: 0|(?! [0-9](?![0-9])))" if minor == "0" else f"{major} {minor}"
+
+
+def _versioned(names: str, tag: str, version: str) -> tuple[str, str]:
+    """Patterns of a licence's name with a version, and with that version or later."""
+    number, full = _version(version), version.replace(".", " ")
+    mark = "(?:version |ver |v ?)"
+    after = rf"(?:{names})(?: {tag})?{PUBLISHED} ?{mark}?{number}"
+    before = rf"{mark}{number}"
+    named = rf"(?: of)?(?: the)? (?:{names})"
+    # A tag such as "apache" also names other things: it needs the whole version or the word licence beside it.
+    short = rf"{tag} {full}(?! [0-9])"
+    beside = rf"{tag} ?{mark}?{number} licen[cs]e|licen[cs]e[ds]?(?: under)?(?: the)? {tag} ?{mark}?{number}"
+    return f"{after}|{before}{named}|{short}|{beside}", f"(?:{after}|{tag} {full}|{beside}){LATER}|{before}{LATER}{named}|{before}{named}{LATER}"
 
 
 def rules() -> list[Rule]:
-    """All rules, the highest priority first."""
+    """All rules, the highest priority first, and of equal ones the longest label."""
     found = []
 
     def add(label: str, keywords: str, pattern: str, priority: int) -> None:
-        found.append(Rule(label, tuple(keywords.split("|")), re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])"), priority))
+        found.append(Rule(label, tuple(keywords.split("|")), re.compile(rf"(?<![^ ])(?:{pattern})(?![^ +])"), priority))
 
     for label, keywords, names, versions, tag in FAMILIES:
         add(label, keywords, names, 30)
         for version in versions:
             number = _version(version)
-            add(f"{label}-{version}", keywords, rf"(?:{names}) (?:version |v ?)?{number}|(?:{names}) v{number}", 70)
+            exact, later = _versioned(names, tag, version)
+            add(f"{label}-{version}", f"{keywords}|{tag}", exact, 70)
             add(f"{label}-{version}", "spdx", rf"spdx licen[cs]e identifier {tag} {number}(?: only)?", 90)
-            add(f"{label}-{version}-or-later", keywords, rf"(?:{names}) (?:version |v ?)?{number}(?: of the licen[cs]e)? or (?:at your option )?(?:any )?later(?: version)?", 80)
-            add(f"{label}-{version}-or-later", "spdx", rf"spdx licen[cs]e identifier {tag} {number} or later", 95)
+            add(f"{label}-{version}-or-later", f"{keywords}|{tag}", later, 80)
+            add(f"{label}-{version}-or-later", "spdx", rf"spdx licen[cs]e identifier {tag} {number}(?:\+| or later)", 95)
     for suffix, short in CC_TERMS.items():
         long = " ".join(["attribution", *(CC_LONG[term] for term in short.split()[1:])])
         add(f"cc-by{suffix}", "cc|commons", rf"cc {short}|creative commons {long}", 40 + len(short))
@@ -111,14 +134,17 @@ def rules() -> list[Rule]:
             add(f"cc-by{suffix}-{version}", "creativecommons", rf"creativecommons org licenses {short} {version.replace('.', ' ')}", 90)
     for label, keywords, pattern, priority in NOTICES:
         add(label, keywords, pattern, priority)
-        add(label, "spdx", rf"spdx licen[cs]e identifier {label.replace('-', ' ')}", 90)
-    return sorted(found, key=lambda r: -r.priority)
+        if priority >= 50:
+            add(label, keywords, DECLARED + label.replace("-", " ?"), 90)
+    return sorted(found, key=lambda r: (-r.priority, -len(r.label)))
 
 
 RULES = rules()
-KEYWORDS = sorted({k for rule in RULES for k in rule.keywords} | {phrase.split()[0] for phrase in PHRASES})
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_GATE = re.compile(rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])(?:{'|'.join(map(re.escape, KEYWORDS))})(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])")
+KEYWORDS = sorted({k for rule in RULES for k in rule.keywords} | {phrase.split()[0] for phrase in PHRASES}, key=lambda k: (-len(k), k))
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+(?:(?<=[0-9])\+)?")
+_GATE = re.compile(rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])({'|'.join(map(re.escape, KEYWORDS))})(?:v?[0-9]+)?(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])")
+#: ">= 2" says the same as "2+".
+_LEAST = re.compile(r">=[ \t]*([0-9]+(?:\.[0-9]+)*)")
 
 
 class Notice(NamedTuple):
@@ -133,7 +159,7 @@ def notices_in(lowered: str) -> tuple[list[Notice], list[tuple[str, int]]]:
     present = set(_GATE.findall(lowered))
     if not present:
         return [], []
-    words = _WORD.findall(lowered)
+    words = _WORD.findall(_LEAST.sub(r">=\1+", lowered))
     text = " ".join(words)
     starts = [0, *accumulate(len(w) + 1 for w in words)]
 
