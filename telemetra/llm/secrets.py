@@ -1,8 +1,8 @@
 """Find secrets in source code, configuration and prose.
 
 Three plain patterns catch secrets by their own look. Beyond them, lines with
-an assignment are read as pairs of a name and a literal, in the syntaxes of
-common languages and configuration files; a name that is assigned another
+an assignment and XML elements are read as pairs of a name and a literal, in the
+syntaxes of common languages and configuration files; a name that is assigned another
 name takes that one's literal; and a literal is a secret if the name it ends
 up under says so.
 """
@@ -25,11 +25,23 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: ``name = literal`` and its kin: quoted keys, ``:``, ``:=`` and ``=>``, quoted or bare values.
-PAIR = re.compile(
-    r"""(?<![\w.\-])(?P<name>[A-Za-z_][\w.\-]*)["'\]]*[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]<>]+))"""
+#: The tokens of an assignment, in their order. A name may be a quoted key or an array.
+NAME = r"""(?P<name>[A-Za-z_][\w.\-]*)(?:\[\d*\])?["'\]]*"""
+#: One type: a path, a quoted path or brackets, with references and lifetimes before and brackets after it.
+_ONE_TYPE = r"""(?:[&*]+(?:'\w+[ \t]+)?(?:mut[ \t]+|dyn[ \t]+)?)?(?:[A-Za-z_][\w.:]*+|"[\w.]+"|'[\w.]+'|(?=\[))(?:[<\[](?:[^=\n"(){}:]|::)*[>\]])?\??"""
+#: ``: type`` before "=", ``string`` or ``[]byte`` after a name, any type after ``var name``, ``As type``.
+TYPE = (
+    rf"(?:[?!]?[ \t]*:[ \t]*(?P<type>{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE})*)[ \t]*(?==(?![=>]))"
+    r"|[ \t]+(?:\*?string|\[\]byte|[Aa]s[ \t]+[A-Za-z_][\w.]*|(?(var)[*\[\]]*[A-Za-z_][\w.]*|(?!)))[ \t]*(?==(?!=)))?"
 )
+ASSIGNS = r"[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*"
+#: A quoted literal ends at the first quote that is not escaped, or at the last one if all are; a bare one at a space or bracket.
+LITERAL = (
+    r"""(?:"(?P<double>(?:[^"\\\n]++|\\.)*\\?)"|'(?P<single>(?:[^'\\\n]++|\\.)*\\?)'"""
+    r"""|(?P<bare>[^\s"',;(){}\[\]<>]+))"""
+)
+PAIR = re.compile(rf"(?<![\w.\-])(?P<var>(?<=\bvar[ \t]))?{NAME}{TYPE}{ASSIGNS}{LITERAL}")
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:\-]*)(?:\s[^<>]*)?>\s*+(?:<!\[CDATA\[(?P<data>[^\]]*)\]\]>\s*|(?P<content>[^<]+))</(?P=name)\s*>")
 OPERATOR = re.compile("[=:]")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -40,7 +52,7 @@ SENSITIVE = {
 }
 #: Words after which a sensitive name speaks about a secret rather than holding one.
 ABOUT = {"length", "count", "limit", "type", "name", "url", "path", "file", "field", "label", "id", "policy", "hint", "expires", "ttl"}
-PLACEHOLDER = re.compile(r"[$%{<]|(?i:example|changeme|change_me|placeholder|redacted|dummy|none|null|true|false|undefined)$|(.)\1*$")
+PLACEHOLDER = re.compile(r"[$%{<]|(?i:example|changeme|change_me|placeholder|redacted|dummy|none|null|true|false|undefined|string|number|boolean|object)$|(.)\1*$")
 LEAST_LENGTH, LEAST_SCORE = 6, 0.5
 
 
@@ -69,7 +81,7 @@ def literal_score(value: str) -> float:
 
 
 def pairs(text: str) -> list[tuple[str, int, int, bool]]:
-    """Names with where their literal lies and whether it is bare, from every line with an assignment."""
+    """Names with where their literal lies and whether it is bare, from every line with an assignment and every XML element."""
     found, done = [], 0
     operator = OPERATOR.search(text)
     while operator:
@@ -77,8 +89,16 @@ def pairs(text: str) -> list[tuple[str, int, int, bool]]:
         end = text.find("\n", operator.end())
         done = len(text) if end < 0 else end
         for pair in PAIR.finditer(text, start, done):
-            found.append((pair["name"], *pair.span(pair.lastgroup), pair.lastgroup == "bare"))
+            literal = (*pair.span(pair.lastgroup), pair.lastgroup == "bare")
+            found.append((pair["name"], *literal))
+            # "note: password = x" looks like a typed declaration, too.
+            if pair["type"] and name_score(pair["type"]):
+                found.append((pair["type"], *literal))
         operator = OPERATOR.search(text, done)
+    if "</" in text:
+        for element in ELEMENT.finditer(text):
+            start, end = element.span(element.lastgroup)
+            found.append((element["name"], start, start + len(text[start:end].rstrip()), False))
     return found
 
 
@@ -106,7 +126,7 @@ def secrets_in(text: str) -> list[Span]:
     found += [Span("hex", *m.span(), None, 0.6) for m in HEX.finditer(text)]
     if OPERATOR.search(text):
         found += [Span("assign", *m.span(), m[1], 0.8) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_LENGTH]
-        found += assigned_secrets(text)
+    found += assigned_secrets(text)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
