@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetra.jobs.reports import write_snapshots
 from telemetra.operators import reports as R
 from telemetra.plans import report_analytics as A
 from telemetra.plans import report_dashboards as D
+from telemetra.session import checkpoint_dir
 from telemetra.sources import raw
 from telemetra.sources.tables import stage
 
@@ -62,12 +65,22 @@ def repository_records(spark: SparkSession, root: str, days: Days = EVERY_DAY) -
 
 # -- bronze -------------------------------------------------------------------
 
+def archived(bronze: DataFrame, source: str) -> DataFrame:
+    """Write bronze rows as snapshots into a fresh folder under the shared checkpoint folder and read them back."""
+    spark = bronze.sparkSession
+    folder = f"{checkpoint_dir(spark)}/report-snapshots/{source}/{uuid.uuid4().hex}"
+    write_snapshots(bronze, folder)
+    return raw.report_snapshot_files(spark, folder, source)
+
+
 def billing_bronze_collect(spark: SparkSession, root: str) -> DataFrame:
-    return billing_bronze(spark, root).select(*R.BILLING_BRONZE_COLUMNS)
+    """Billing line items, as archived in one snapshot per collection."""
+    return archived(billing_bronze(spark, root).select(*R.BILLING_BRONZE_COLUMNS), "billing")
 
 
 def usage_bronze_collect(spark: SparkSession, root: str) -> DataFrame:
-    return usage_bronze(spark, root).select(*R.USAGE_BRONZE_COLUMNS)
+    """Usage records, as archived in one snapshot per collection."""
+    return archived(usage_bronze(spark, root).select(*R.USAGE_BRONZE_COLUMNS), "usage")
 
 
 def report_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -175,3 +175,33 @@ def test_snapshots_round_trip_through_files(spark, scratch_dir):
     back = sorted(report_snapshot_files(spark, target, "billing").collect(), key=lambda r: r["collection_date"])
     assert [r["collection_date"] for r in back] == ["2026-09-03", "2026-09-05"]
     assert (back[0]["organization_login"], back[0]["net_amount"], back[0]["report_day"]) == ("o", 2.5, "2026-09-01")
+
+
+def test_collected_reports_are_archived_as_snapshots(spark, scratch_dir):
+    from telemetra.queries import reports
+    from telemetra.sources.raw import USAGE_REPORT_LINES
+
+    fetched = datetime(2026, 9, 3, 9, 0, 0, 123456)
+    body = json.dumps({"usageItems": [{"product": "p", "sku": "s", "netAmount": 2.5}] * 2})
+    responses = [response("billing", "ai_credit", "2026-09-01", fetched, body), response("usage", "users", "2026-09-01", fetched, "{}")]
+    collected = spark.createDataFrame(responses, REPORT_RESPONSES)
+    collected.write.parquet(f"{scratch_dir}/report_responses.parquet")
+    usage = collected.where("source = 'usage'").selectExpr("*", "0 part_index", "0 line_number", "'{\"user_id\": 7}' line")
+    empty = spark.createDataFrame([], USAGE_REPORT_LINES)
+    usage.select(*[usage[f.name].cast(f.dataType) for f in empty.schema]).write.parquet(f"{scratch_dir}/usage_report_lines.parquet")
+
+    for collect, bronze, count in (
+        (reports.billing_bronze_collect, reports.billing_bronze, 2),
+        (reports.usage_bronze_collect, reports.usage_bronze, 1),
+    ):
+        found = collect(spark, scratch_dir)
+        assert found.inputFiles() and all("/year=2026/month=09/day=01/" in file and file.endswith(".json") for file in found.inputFiles())
+        assert sorted(found.collect()) == sorted(bronze(spark, scratch_dir).select(*found.columns).collect())
+        assert found.count() == count
+
+
+def test_no_reports_give_an_empty_archive(spark):
+    from telemetra.queries.reports import archived
+    from telemetra.sources.raw import BILLING_SNAPSHOT_SCHEMA
+
+    assert archived(spark.createDataFrame([], BILLING_SNAPSHOT_SCHEMA), "billing").count() == 0
