@@ -1,7 +1,7 @@
-"""Corpus questions over a folder of tables: ``documents``, ``benchmark``, ``labels``.
+"""Corpus questions over a folder of tables: ``documents``, ``benchmark``, ``labels``, ``embeddings``.
 
 Each function takes ``(spark, root)``, applies one operator to the whole
-table and returns one row per document.
+table and returns one row per document (or vector).
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.contamination import find_passages
+from telemetra.llm.language import fit_languages, predicted_language
 from telemetra.llm.licenses import find_licenses
 from telemetra.llm.lines import repeated_lines
+from telemetra.llm.middle import fill_in_middle, restored
 from telemetra.llm.mixing import mix, word_count
 from telemetra.llm.quality import fit_quality, quality_score, statistics
 from telemetra.llm.secrets import find_secrets
 from telemetra.llm.simhash import near_duplicate_groups
 from telemetra.llm.tokens import read_tokens, write_tokens
+from telemetra.llm.vector_codes import encode, fit_codebooks, whole_components
 from telemetra.session import checkpoint_dir
 from telemetra.sources.raw import table_path
 from telemetra.sources.tables import stage
@@ -129,3 +132,42 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
     found = repeated_lines(read(spark, root, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeats").cast("bigint").alias("n_repeats"), "repeats")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of each usable vector, and what the codes lose by vector and by label."""
+    vectors = read(spark, root, "embeddings").select("vec_id", "label", whole_components("embedding").alias("vector"))
+    vectors = stage(vectors.where("vector is not null"))
+    books = fit_codebooks(vectors, "vector", "vec_id")
+    coded = stage(vectors.select("vec_id", "label", encode(books, "vector").alias("coded")).select("vec_id", "label", "coded.*"))
+    lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle example of each document, and the text rebuilt from it, as digests."""
+    made = fill_in_middle(read(spark, root, "documents").select("doc_id", "text"))
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    return made.select(
+        "doc_id",
+        "example.n",
+        "example.form",
+        "example.prefix_chars",
+        "example.middle_chars",
+        digest(F.col("example.text")).alias("output_sha256"),
+        digest(restored("example.text", "example.form")).alias("restored_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt from four fifths of the labelled ones."""
+    documents = read(spark, root, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_languages(documents.where(~unseen))
+    found = documents.select("doc_id", unseen.alias("held_out"), predicted_language(model, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
