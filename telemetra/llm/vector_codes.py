@@ -21,8 +21,11 @@ from pyspark.sql.functions import arrow_udf
 #: Largest size of a transform's coefficients; no sum of squares then leaves 64 bits.
 LARGEST = 1 << 30
 
-#: Rows compared with all entries at once.
-BLOCK_ROWS = 1024
+#: Rows compared with all entries at once; their sums stay in a core's cache.
+BLOCK_ROWS = 256
+
+#: One pair in this many left is few enough to carry pairs singly.
+FEW_LEFT = 16
 
 
 def whole_components(vector: str | Column, scale: int = 1024) -> Column:
@@ -59,29 +62,40 @@ def transform(values: np.ndarray) -> np.ndarray:
 def nearest(rows: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest entry for each row, the lower one on a tie, and the squared distance to it.
 
-    Both are transforms. The entry that is nearest by the first quarter of the
-    coefficients gives a bound; entries leave as soon as their sum exceeds it.
+    Both are transforms. After each quarter of the coefficients, the entry that
+    is nearest so far gives a bound, and entries whose sum exceeds it are out.
+    Once few are left, only those are carried on.
     """
     width = rows.shape[1]
     peak = max(int(np.abs(rows).max(initial=0)), int(np.abs(entries).max(initial=0)))
     kind = np.int32 if 4 * width * peak**2 < 2**31 else np.int64
-    rows, entries = rows.astype(kind), entries.astype(kind)
-    head, sums = max(1, width // 4), np.zeros((len(rows), len(entries)), kind)
-    for at in range(head):
-        gap = rows[:, at, None] - entries[:, at]
-        sums += gap * gap
-    bound = ((rows - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1, dtype=kind)
-    row, entry = np.nonzero(sums <= bound[:, None])
-    sums = sums[row, entry]
-    for at in range(head, width):
+    rows, entries, quarter = rows.astype(kind), entries.astype(kind), max(1, width // 4)
+    gap, sums = np.empty((len(rows), len(entries)), kind), np.zeros((len(rows), len(entries)), kind)
+    for at in range(width):
+        np.subtract.outer(rows[:, at], np.ascontiguousarray(entries[:, at]), out=gap)
+        np.multiply(gap, gap, out=gap)
+        np.add(sums, gap, out=sums)
+        if (at + 1) % quarter == 0 and at + 1 < width:
+            bound = ((rows - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1, dtype=kind)
+            left = sums <= bound[:, None]
+            if np.count_nonzero(left) * FEW_LEFT <= left.size:
+                return _nearest_left(rows, entries, sums, left, bound, at + 1)
+    index = sums.argmin(axis=1)
+    return index, sums[np.arange(len(rows)), index].astype(np.int64) // width
+
+
+def _nearest_left(rows: np.ndarray, entries: np.ndarray, sums: np.ndarray, left: np.ndarray, bound: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Finish the sums of the pairs marked in ``left`` from coefficient ``start`` on."""
+    row, entry = np.nonzero(left)
+    sums = sums[left]
+    for at in range(start, rows.shape[1]):
         gap = rows[row, at] - entries[entry, at]
         sums += gap * gap
-        left = sums <= bound[row]
-        row, entry, sums = row[left], entry[left], sums[left]
+        stay = sums <= bound[row]
+        row, entry, sums = row[stay], entry[stay], sums[stay]
     # Pairs are in order of row, then entry; each row still has the entry of its bound.
-    order = np.lexsort((entry, sums, row))
-    first = order[np.searchsorted(row, np.arange(len(rows)))]
-    return entry[first], sums[first].astype(np.int64) // width
+    first = np.lexsort((entry, sums, row))[np.searchsorted(row, np.arange(len(rows)))]
+    return entry[first], sums[first].astype(np.int64) // rows.shape[1]
 
 
 class Codebooks:
