@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemetra.functions.frames import fence
 from telemetra.llm.contamination import find_passages
 from telemetra.llm.language import fit_languages, predicted_language
 from telemetra.llm.licenses import find_licenses
@@ -137,7 +138,7 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Four-byte code of each usable vector, and what the codes lose by vector and by label."""
     vectors = read(spark, root, "embeddings").select("vec_id", "label", whole_components("embedding").alias("vector"))
-    vectors = stage(vectors.where("vector is not null"))
+    vectors = stage(fence(vectors).where("vector is not null"))
     books = fit_codebooks(vectors, "vector", "vec_id")
     coded = stage(vectors.select("vec_id", "label", encode(books, "vector").alias("coded")).select("vec_id", "label", "coded.*"))
     lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
