@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import webhooks as W
-from telemetra.sources.tables import ensure_database, ensure_table, stage, upsert
+from telemetra.sources.tables import beside_stored, ensure_database, ensure_table, replace_rows, stage, upsert
 
 FAMILY_TABLES = {
     "workflow_runs": "actions_workflow_runs",
@@ -34,6 +34,9 @@ COUNT_COLUMNS = (
 )
 PARTITION = "day"
 
+#: What a run reads of the stored events.
+EVENT_STATE = ("payload_sha256", "received_at", "bronze_object_path", PARTITION)
+
 _TYPES = {
     "s": "string", "l": "bigint", "i": "int", "b": "boolean", "t": "timestamp", "j": "string", "a": "array<string>",
 }
@@ -91,10 +94,11 @@ def refine(
     # The per-id aggregate feeds the canonical rows, the conflicts and the counts: compute it once.
     first = W.split_batch(labelled)
     split = W.BatchSplit(per_id=stage(first.per_id), valid=first.valid)
-    survivors = split.canonical
     events_table = f"`{database}`.events"
-    accepted, target_rejects = W.target_conflicts(survivors, spark.table(events_table))
-    accepted = stage(accepted)
+    survivors = split.canonical.withColumn(PARTITION, F.to_date("received_at"))
+    # The one look at the stored events: it settles conflicts, recency and the days to rewrite.
+    matched = stage(beside_stored(survivors, spark.table(events_table), "delivery_id", EVENT_STATE))
+    accepted, target_rejects = W.target_conflicts(matched)
     invalid = labelled.where(F.col("reason").isNotNull()).select(*W.EVENT_COLUMNS, "reason")
     rejected = invalid.unionByName(split.conflicts.select(*W.EVENT_COLUMNS, "reason")).unionByName(
         target_rejects.select(*W.EVENT_COLUMNS, "reason")
@@ -103,10 +107,10 @@ def refine(
 
     counts = _counts(labelled, split, target_rejects, quarantine, accepted)
     upsert(f"`{database}`.quarantined_events", quarantine, "quarantine_id", PARTITION)
-    with_day = accepted.withColumn(PARTITION, F.to_date("received_at"))
-    upsert(events_table, with_day, "delivery_id", PARTITION, keep_incoming=newer_delivery(with_day))
+    fresh = accepted.where(F.col("_stored_delivery_id").isNull() | newer_delivery(accepted))
+    replace_rows(events_table, fresh, "delivery_id", PARTITION)
     for family, table in FAMILY_TABLES.items():
-        rows = W.family_table(with_day, family).withColumn(PARTITION, F.to_date("received_at"))
+        rows = W.family_table(accepted, family).withColumn(PARTITION, F.to_date("received_at"))
         upsert(f"`{database}`.{table}", rows, "delivery_id", PARTITION, keep_incoming=newer_delivery(rows))
     return counts
 

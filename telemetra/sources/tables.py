@@ -1,12 +1,13 @@
 """Declared silver tables and keyed upserts on plain Parquet.
 
 Tables live in the session catalog, partitioned by a day column. Parquet
-tables have no MERGE, so an upsert computes the new contents of every
-affected day -- the days the incoming rows land in plus the days their keys
-are stored in now (a key can move) -- stages them under the shared
-checkpoint folder, then overwrites exactly those day partitions. A day left
-with no rows is dropped through the catalog. Rows are never deleted
-otherwise. Writers are single-writer per table.
+tables have no MERGE, so an upsert looks up the incoming keys once, among the
+key columns of the whole table, and then overwrites the days the rows land in
+and the days their keys leave (a key can move). Spark writes the new contents
+beside the old ones and puts them in place when all tasks have ended, so a
+failed run leaves the table as it was. A day left with no rows is dropped
+through the catalog. Rows are never deleted otherwise. Writers are
+single-writer per table.
 """
 
 from __future__ import annotations
@@ -59,13 +60,13 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert(
-    table: str,
-    incoming: DataFrame,
-    key: str,
-    partition: str,
-    keep_incoming: Column | None = None,
-) -> None:
+def beside_stored(incoming: DataFrame, stored: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Incoming rows with some columns of the stored row of their key, prefixed ``_stored_`` (null if there is none)."""
+    prior = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in dict.fromkeys((key, *columns))])
+    return incoming.join(prior, incoming[key] == prior[f"_stored_{key}"], "left")
+
+
+def upsert(table: str, incoming: DataFrame, key: str, partition: str, keep_incoming: Column | None = None) -> None:
     """Insert or replace rows of ``table`` by ``key``; never deletes other rows.
 
     ``incoming`` must hold one row per key and every table column.
@@ -73,31 +74,39 @@ def upsert(
     prefixed ``_stored_``) decides whether an incoming row replaces a stored
     one; by default it always does.
     """
-    spark = incoming.sparkSession
-    stored = spark.table(table)
-    columns = stored.columns
-    incoming = incoming.select(*columns)
+    stored = incoming.sparkSession.table(table)
+    matched = beside_stored(incoming.select(*stored.columns), stored, key, stored.columns)
     if keep_incoming is not None:
-        prior = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns])
-        decided = incoming.join(prior, incoming[key] == prior[f"_stored_{key}"], "left")
-        # Computed from the table about to be overwritten: freeze it first.
-        incoming = stage(decided.where(F.col(f"_stored_{key}").isNull() | keep_incoming).select(*columns))
-    keys = incoming.select(key)
-    moved_from = stored.join(keys, key, "left_semi").select(partition)
-    # One value per affected day: they become literals, so only those partitions are read.
-    days = [r[0] for r in incoming.select(partition).union(moved_from).distinct().collect()]
+        matched = matched.where(F.col(f"_stored_{key}").isNull() | keep_incoming)
+    replace_rows(table, stage(matched.select(*stored.columns, f"_stored_{key}", f"_stored_{partition}")), key, partition)
+
+
+def replace_rows(table: str, matched: DataFrame, key: str, partition: str) -> None:
+    """Put staged rows in the place of the stored rows of their keys.
+
+    ``matched`` comes from :func:`beside_stored`, with at least the key and
+    partition of the stored rows, and holds only rows to be written.
+    """
+    spark = matched.sparkSession
+    stored = spark.table(table)
+    lands, leaves = (
+        F.struct(F.col(day).alias("day"), F.lit(filled).alias("filled")) for day, filled in ((partition, True), (f"_stored_{partition}", False))
+    )
+    places = F.when(F.col(f"_stored_{key}").isNull(), F.array(lands)).otherwise(F.array(lands, leaves))
+    # One row per affected day: the days become literals, so only those partitions are read.
+    days = {r.day: r.filled for r in matched.select(F.inline(places)).groupBy("day").agg(F.max("filled").alias("filled")).collect()}
     if not days:
         return
     affected = F.col(partition).isin([d for d in days if d is not None])
     if None in days:
         affected = affected | F.col(partition).isNull()
-    kept = stored.where(affected).join(keys, key, "left_anti").select(*columns)
-    merged = stage(kept.unionByName(incoming).select(*columns))
-    _overwrite_partitions(merged.select(*columns), table, partition)
-    remaining = {r[0] for r in merged.select(partition).distinct().collect()}
-    for day in days:
-        if day not in remaining:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{day}')")
+    kept = stored.where(affected).join(matched.select(key), key, "left_anti").select(*stored.columns)
+    # Days that rows only leave are not written again; those with no other rows are dropped.
+    left = [day for day, filled in days.items() if not filled]
+    emptied = set(left) - {r[0] for r in kept.where(F.col(partition).isin(left)).select(partition).distinct().collect()} if left else ()
+    overwrite_partitions(kept.unionByName(matched.select(*stored.columns)), table, partition)
+    for day in emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{day}')")
     spark.catalog.refreshTable(table)
 
 
@@ -116,8 +125,8 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(setting, previous)
 
 
-def _overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
-    """Replace only the partitions present in ``frame``.
+def overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
+    """Replace only the partitions present in ``frame``, which may read the table itself.
 
     The rows are rebalanced on the partition column first: adaptive execution
     then sizes the write tasks by bytes, so small days are written as few

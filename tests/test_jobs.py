@@ -11,6 +11,7 @@ import pytest
 from telemetra.jobs import reports as report_job
 from telemetra.jobs import webhooks as webhook_job
 from telemetra.sources.raw import WEBHOOK_DELIVERIES
+from telemetra.sources.tables import ensure_table, upsert
 from tests.test_reports import _USAGE_SCHEMA, _usage_row
 from tests.test_webhooks import delivery
 
@@ -48,6 +49,12 @@ def test_webhook_replay_changes_nothing_and_redelivery_moves_day(spark, scratch_
     rows = spark.table(f"`{database}`.events").where("delivery_id = 'a'").collect()
     assert len(rows) == 1 and rows[0]["day"] == date(2026, 7, 5)
 
+    # Day 4 keeps its other delivery, and reading the older file again changes nothing.
+    before = _snapshot(spark, database)
+    assert sorted(r["delivery_id"] for r in spark.table(f"`{database}`.push_events").collect()) == ["a", "b"]
+    webhook_job.refine(spark.createDataFrame(first, WEBHOOK_DELIVERIES), database)
+    assert _snapshot(spark, database) == before
+
     # A new payload for a stored id is quarantined and the stored row stays.
     clash = [delivery(id="a", payload=json.dumps({"ref": "other"}), ms=1783339200000)]
     counts = webhook_job.refine(spark.createDataFrame(clash, WEBHOOK_DELIVERIES), database).first()
@@ -57,6 +64,22 @@ def test_webhook_replay_changes_nothing_and_redelivery_moves_day(spark, scratch_
     assert "conflicting_canonical_payload" in reasons
 
 
+def test_upsert_moves_rows_and_drops_emptied_days(spark, scratch_dir):
+    database = _database(spark, scratch_dir, "up")
+    table = f"`{database}`.t"
+    ensure_table(spark, table, [("id", "int"), ("note", "string"), ("day", "date")], "day")
+
+    def put(*rows):
+        upsert(table, spark.createDataFrame([(i, note, date(2026, 7, day)) for i, note, day in rows], "id int, note string, day date"), "id", "day")
+        return sorted((r.id, r.note, r.day.day) for r in spark.table(table).collect())
+
+    assert put((1, "a", 1), (2, "a", 1), (3, "a", 2)) == [(1, "a", 1), (2, "a", 1), (3, "a", 2)]
+    assert put((1, "b", 2), (3, "b", 3)) == [(1, "b", 2), (2, "a", 1), (3, "b", 3)]
+    assert put((2, "c", 2)) == [(1, "b", 2), (2, "c", 2), (3, "b", 3)]
+    assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["day=2026-07-02", "day=2026-07-03"]
+    assert put() == [(1, "b", 2), (2, "c", 2), (3, "b", 3)]
+
+
 def test_report_stale_snapshot_never_wins(spark, scratch_dir):
     database = _database(spark, scratch_dir, "rp")
     newer = _usage_row("2026-07-01", "2026-07-08", datetime(2026, 7, 8), json.dumps({"enterprise_id": "7", "daily_active_users": 5}))
