@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.latest import latest_per_key
@@ -160,6 +161,23 @@ def canonical_events(bronze: DataFrame, extra_columns: tuple[str, ...] = ()) ->
     )
 
 
+def canonical_columns(bronze: DataFrame, columns: Sequence[str], wanted: Column | None = None) -> DataFrame:
+    """Some columns of the canonical events, if given only of ``wanted`` ones.
+
+    The same rows as :func:`canonical_events` keeps, but other events go
+    through the shuffle as their id and hash alone.
+    """
+    row = F.struct(*columns)
+    if wanted is not None:
+        row = F.when(wanted, row)
+    grouped = bronze.where(F.col("record_family") == "audit").groupBy("document_id").agg(
+        F.min("payload_sha256").alias("_min_sha"),
+        F.max("payload_sha256").alias("_max_sha"),
+        F.max_by(row, F.struct("normalized_at", "source_object_key", "source_record_index")).alias("_row"),
+    )
+    return grouped.where((F.col("_min_sha") == F.col("_max_sha")) & F.col("_row").isNotNull()).select("_row.*")
+
+
 def latest_audit_documents(bronze: DataFrame, columns: list[str]) -> DataFrame:
     """Audit-family rows, one per document id (greatest normalized_at, object key, record index)."""
     return latest_per_key(
@@ -241,3 +259,62 @@ def daily_rollup(bronze: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("actor_is_bot"), F.lit(False))).alias("bot_events"),
         F.count_if(F.col("operation_type").isin("create", "modify", "remove")).alias("changes"),
     )
+
+
+GIT_COLUMNS = ("event_timestamp", "action", "organization_id", "repository_id", "actor_id", "source_ip")
+GIT_ACTIONS = ("git.clone", "git.fetch", "git.push")
+
+
+def git_activity_daily(events: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """Clones, fetches and pushes per repository and day, against the mean of the ``baseline_days`` days before.
+
+    A repository that is read far more than it used to be stands out by its
+    ``volume_ratio``. Days without events count as none in the mean, which
+    leaves the day itself out.
+    """
+    group = ("organization_id", "repository_id", "operation")
+    git = events.where(F.col("action").isin(*GIT_ACTIONS))
+    daily = git.groupBy(F.to_date("event_timestamp").alias("event_day"), *group[:2], F.substring_index("action", ".", -1).alias("operation")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("actor_id").alias("actors"), F.countDistinct("source_ip").alias("source_ips")
+    )
+    # One row a day and group by now, so a window holds at most as many rows as the lake has days.
+    before = Window.partitionBy(*group).orderBy(F.unix_date("event_day")).rangeBetween(-baseline_days, -1)
+    baseline = F.coalesce(F.sum("events").over(before), F.lit(0)) / F.lit(float(baseline_days))
+    compared = daily.withColumn("baseline_events", baseline)
+    ratio = F.when(F.col("baseline_events") > 0, F.col("events") / F.col("baseline_events"))
+    return compared.select("event_day", *group, "events", "actors", "source_ips", "baseline_events", ratio.alias("volume_ratio"))
+
+
+ACTOR_COLUMNS = ("event_timestamp", "actor_id", "actor", "action_category")
+
+
+def actor_activity_daily(audit: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Audit events by category beside webhook deliveries sent, per account and day.
+
+    ``audit`` has the columns of ``ACTOR_COLUMNS``, ``deliveries`` ``event_at``,
+    ``sender_id`` and ``sender_login``. Accounts that one side never shows are
+    marked by ``active_on``: an account that pushes but leaves no audit trail,
+    or the other way round.
+    """
+    who = ("activity_day", "actor_id")
+    by_category = audit.where("actor_id is not null").groupBy(F.to_date("event_timestamp").alias("activity_day"), "actor_id", "action_category").agg(
+        F.count(F.lit(1)).alias("events"), F.max("actor").alias("login")
+    )
+    sent = deliveries.where("sender_id is not null").groupBy(F.to_date("event_at").alias("activity_day"), F.col("sender_id").alias("actor_id")).agg(
+        F.count(F.lit(1)).alias("sent"), F.max("sender_login").alias("login")
+    )
+    none = F.lit(0).cast("bigint")
+    sides = by_category.select(*who, "login", "events", F.struct("action_category", "events").alias("category"), none.alias("sent")).unionByName(
+        sent.select(*who, "login", none.alias("events"), F.lit(None).cast("struct<action_category: string, events: bigint>").alias("category"), "sent")
+    )
+    daily = sides.groupBy(*who).agg(
+        F.max("login").alias("login"), F.sum("events").alias("audit_events"),
+        # One element for each category seen that day.
+        F.sort_array(F.collect_list("category")).alias("audit_categories"), F.sum("sent").alias("webhook_deliveries"),
+    )
+    account = Window.partitionBy("actor_id")
+    audited, sending = (F.max(F.col(c) > 0).over(account) for c in ("audit_events", "webhook_deliveries"))
+    return daily.select(
+        *who, F.max("login").over(account).alias("actor_login"), "audit_events", "audit_categories", "webhook_deliveries",
+        F.when(audited & sending, "both").when(audited, "audit").otherwise("webhook").alias("active_on"),
+    )

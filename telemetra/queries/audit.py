@@ -96,6 +96,19 @@ def canonical_audit_events(spark: SparkSession, root: str) -> DataFrame:
     return A.canonical_events(bronze(spark, root))
 
 
+CANONICAL_KEYS = ("record_family", "document_id", "payload_sha256", "normalized_at", "source_object_key", "source_record_index")
+
+
+def git_activity_daily(spark: SparkSession, root: str, baseline_days: int = 28) -> DataFrame:
+    events = bronze(spark, root, *dict.fromkeys((*CANONICAL_KEYS, *A.GIT_COLUMNS)))
+    return A.git_activity_daily(A.canonical_columns(events, A.GIT_COLUMNS, F.col("action").isin(*A.GIT_ACTIONS)), baseline_days)
+
+
+def actor_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    events = bronze(spark, root, *dict.fromkeys((*CANONICAL_KEYS, *A.ACTOR_COLUMNS)))
+    return A.actor_activity_daily(A.canonical_columns(events, A.ACTOR_COLUMNS), canonical_columns(spark, root, "event_at", "sender_id", "sender_login"))
+
+
 def privileged_changes_near_merge(spark: SparkSession, root: str) -> DataFrame:
     prs = family(spark, root, "pull_requests").where(
         (F.col("event_type") == "pull_request") & (F.col("action") == "closed") & (F.col("merged") == F.lit(True))

@@ -13,7 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.jobs import activity as activity_job
 from telemetra.jobs import audit as audit_job
+from telemetra.jobs import audit_silver as audit_silver_job
 from telemetra.jobs import reports as report_job
 from telemetra.jobs import roster as roster_job
 from telemetra.jobs import webhooks as webhook_job
@@ -51,6 +53,16 @@ def webhook_silver_backfill(spark: SparkSession, root: str) -> DataFrame:
     return webhook_job.backfill(raw.webhook_deliveries(spark, root), database, date(2026, 6, 1), date(2026, 8, 31))
 
 
+def event_activity_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries by hour, refreshed once for each arrival day in order."""
+    database = fresh_database(spark, "activity")
+    activity_job.ensure_tables(spark, database)
+    arrived = stage(activity_job.attempts(raw.webhook_deliveries(spark, root)), "arrival")
+    for (arrival,) in sorted(arrived.select("arrival").distinct().collect()):
+        activity_job.refresh(arrived.where(F.col("arrival") == arrival), arrival, database)
+    return activity_job.hourly_activity(spark, database)
+
+
 def webhook_envelope_capture(spark: SparkSession, root: str) -> DataFrame:
     captured = E.capture(raw.webhook_requests(spark, root))
     E.append_bronze(captured, fresh_folder(spark, "webhook-bronze"))
@@ -84,6 +96,11 @@ def audit_object_replay(spark: SparkSession, root: str, prefix: str = "") -> Dat
     return audit_job.replay_summary(selected, bronze, quarantine)
 
 
+def audit_silver_batch(spark: SparkSession, root: str) -> DataFrame:
+    records = audit_queries.bronze(spark, root, *audit_silver_job.RECORD_COLUMNS)
+    return audit_silver_job.refine(records, fresh_database(spark, "audit"))
+
+
 def roster_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return roster_job.publish(raw.roster_pages(spark, root), fresh_folder(spark, "roster"))
 

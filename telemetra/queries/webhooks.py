@@ -210,3 +210,15 @@ def dash_job_queue_wait(spark: SparkSession, root: str) -> DataFrame:
 
 def workflow_job_labels(spark: SparkSession, root: str) -> DataFrame:
     return A.workflow_job_labels(family(spark, root, "workflow_jobs"))
+
+
+# -- daily flow and usage -----------------------------------------------------
+
+def actions_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    # One pass over the payloads serves both families.
+    events = stage(canonical_with(spark, root, ("workflow_runs", "workflow_jobs"), keep_payload=False))
+    return A.actions_usage_daily(W.family_table(events, "workflow_runs"), W.family_table(events, "workflow_jobs"))
+
+
+def pull_request_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.pull_request_flow_daily(family(spark, root, "pull_requests"))

@@ -48,16 +48,19 @@ def _stage_path(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/staging/{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition: str | None = None) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 
     This freezes its contents (later reads see exactly these rows even if
-    sources change) and cuts lineage, so it survives lost executors.
+    sources change) and cuts lineage, so it survives lost executors. With
+    ``partition``, a text column, later reads of one value read only its rows.
     """
     spark = frame.sparkSession
     path = _stage_path(spark)
-    frame.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = frame.hint("rebalance", partition).write.partitionBy(partition) if partition else frame.write
+    writer.mode("errorifexists").parquet(path)
+    # The schema is given so that texts that look like dates stay texts.
+    return spark.read.schema(frame.schema).parquet(path) if partition else spark.read.parquet(path)
 
 
 def beside_stored(incoming: DataFrame, stored: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -81,18 +84,20 @@ def upsert(table: str, incoming: DataFrame, key: str, partition: str, keep_incom
     replace_rows(table, stage(matched.select(*stored.columns, f"_stored_{key}", f"_stored_{partition}")), key, partition)
 
 
-def replace_rows(table: str, matched: DataFrame, key: str, partition: str) -> None:
+def replace_rows(table: str, matched: DataFrame, key: str, partition: str, withdrawn: Column | None = None) -> None:
     """Put staged rows in the place of the stored rows of their keys.
 
     ``matched`` comes from :func:`beside_stored`, with at least the key and
-    partition of the stored rows, and holds only rows to be written.
+    partition of the stored rows, and holds only rows to be written. The
+    stored row of a ``withdrawn`` row is taken out without a new one.
     """
     spark = matched.sparkSession
     stored = spark.table(table)
     lands, leaves = (
         F.struct(F.col(day).alias("day"), F.lit(filled).alias("filled")) for day, filled in ((partition, True), (f"_stored_{partition}", False))
     )
-    places = F.when(F.col(f"_stored_{key}").isNull(), F.array(lands)).otherwise(F.array(lands, leaves))
+    withdrawn = F.lit(False) if withdrawn is None else withdrawn
+    places = F.filter(F.array(lands, leaves), lambda place: F.when(place.filled, ~withdrawn).otherwise(F.col(f"_stored_{key}").isNotNull()))
     # One row per affected day: the days become literals, so only those partitions are read.
     days = {r.day: r.filled for r in matched.select(F.inline(places)).groupBy("day").agg(F.max("filled").alias("filled")).collect()}
     if not days:
@@ -104,7 +109,7 @@ def replace_rows(table: str, matched: DataFrame, key: str, partition: str) -> No
     # Days that rows only leave are not written again; those with no other rows are dropped.
     left = [day for day, filled in days.items() if not filled]
     emptied = set(left) - {r[0] for r in kept.where(F.col(partition).isin(left)).select(partition).distinct().collect()} if left else ()
-    overwrite_partitions(kept.unionByName(matched.select(*stored.columns)), table, partition)
+    overwrite_partitions(kept.unionByName(matched.where(~withdrawn).select(*stored.columns)), table, partition)
     for day in emptied:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{day}')")
     spark.catalog.refreshTable(table)
