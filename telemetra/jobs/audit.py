@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.operators import audit as AU
-from telemetra.sources.tables import stage
+from telemetra.sources.tables import spread_by_folder, stage
 
 
 def normalize(objects: DataFrame, bronze_path: str | None = None, quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -25,17 +25,11 @@ def normalize(objects: DataFrame, bronze_path: str | None = None, quarantine_pat
     bronze = AU.bronze_rows(normalized)
     quarantine = AU.quarantine_rows(normalized)
     if bronze_path:
-        hour = F.col("normalized_at")
-        (
-            bronze.withColumn("year", F.date_format(hour, "yyyy")).withColumn("month", F.date_format(hour, "MM"))
-            .withColumn("day", F.date_format(hour, "dd")).withColumn("hour", F.date_format(hour, "HH"))
-            .write.mode("append").partitionBy("year", "month", "day", "hour").parquet(bronze_path)
-        )
+        hours = {name: F.date_format("normalized_at", pattern) for name, pattern in (("year", "yyyy"), ("month", "MM"), ("day", "dd"), ("hour", "HH"))}
+        spread_by_folder(bronze.withColumns(hours), list(hours), "payload_sha256").write.mode("append").partitionBy(*hours).parquet(bronze_path)
     if quarantine_path:
-        (
-            quarantine.withColumn("date", F.to_date("quarantined_at"))
-            .write.mode("append").partitionBy("date", "reason").parquet(quarantine_path)
-        )
+        dated = quarantine.withColumn("date", F.to_date("quarantined_at"))
+        spread_by_folder(dated, ["date", "reason"], "source_object_key").write.mode("append").partitionBy("date", "reason").parquet(quarantine_path)
     return bronze, quarantine
 
 

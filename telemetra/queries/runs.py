@@ -89,8 +89,11 @@ def audit_bronze_normalize(spark: SparkSession, root: str) -> DataFrame:
     return audit_job.run_counts(objects, bronze, quarantine)
 
 
-def audit_object_replay(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    selected = audit_job.select_replay(raw.audit_objects(spark, root), prefix=prefix)
+def audit_object_replay(
+    spark: SparkSession, root: str, prefix: str = "", start_after: str | None = None, end_key: str | None = None, keys: list[str] | None = None
+) -> DataFrame:
+    """Objects under a key prefix and in the range ``(start_after, end_key]``, and those named by ``keys``, processed again."""
+    selected = audit_job.select_replay(raw.audit_objects(spark, root), prefix, start_after, end_key, keys)
     folder = fresh_folder(spark, "audit-replay")
     bronze, quarantine = audit_job.normalize(selected, f"{folder}/bronze", f"{folder}/quarantine")
     return audit_job.replay_summary(selected, bronze, quarantine)

@@ -141,6 +141,17 @@ def overwrite_partitions(frame: DataFrame, table: str, partition: str) -> None:
         frame.hint("rebalance", partition).write.insertInto(table, overwrite=True)
 
 
+def spread_by_folder(frame: DataFrame, folders: Sequence[str], within: str) -> DataFrame:
+    """Rows in order of the folders they are to be written to, dealt evenly over all shuffle partitions.
+
+    Each task writes a few neighbouring folders, so a folder gets few files
+    however many there are, and one that holds a large share of all rows is
+    split by ``within``.
+    """
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartitionByRange(tasks, *folders, within)
+
+
 def newer_snapshot(collection_date: str = "collection_date", collected_at: str = "collected_at") -> Column:
     """An incoming report row wins if its collection is later, or the same day and not older."""
     stored_date, stored_at = F.col(f"_stored_{collection_date}"), F.col(f"_stored_{collected_at}")

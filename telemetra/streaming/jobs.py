@@ -60,7 +60,7 @@ def report_silver(
     for name, source, schema in (("billing", billing_source, BILLING_SNAPSHOT_SCHEMA), ("usage", usage_source, USAGE_SNAPSHOT_SCHEMA)):
         stream = (
             spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").json(source)
+            .option("recursiveFileLookup", "true").option("mode", "FAILFAST").json(source)
         )
 
         def handle(batch: DataFrame, batch_id: int, feed: str = name) -> None:

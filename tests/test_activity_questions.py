@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timedelta
 
 from telemetra.plans import audit_analytics as AA
@@ -152,6 +153,31 @@ def test_stored_deliveries_as_they_arrived(spark):
     assert WB.month_sample(stored, "2026-06").count() == 0
 
 
+def test_payload_texts_of_another_shape_are_null(spark):
+    # Made-up payloads: a title may begin like a list, but a list is not a title.
+    def stored(kind, body):
+        return delivery(id=json.dumps(body), event_type=kind, raw_payload=json.dumps(body))
+
+    titles = ["[WIP] parser", "{}", ["a"], {"a": 1}, 5, None]
+    bronze = spark.createDataFrame([
+        *(stored("pull_request", {"pull_request": {"title": t}}) for t in titles),
+        stored("workflow_run", {"workflow_run": {"name": {"x": 1}, "event": "[push]", "conclusion": []}}),
+        stored("workflow_job", {"workflow_job": {"name": ["x"], "status": "queued"}}),
+    ], WEBHOOK_DELIVERIES)
+    assert sorted(str(r.title) for r in WB.pull_request_events(bronze).collect()) == ["5", "None", "None", "None", "[WIP] parser", "{}"]
+    assert [tuple(r)[1:] for r in WB.workflow_outcomes(bronze).collect()] == [(None, "[push]", "(in progress)", 1)]
+    assert [(r.job_name, r.status) for r in WB.workflow_jobs_view(bronze).collect()] == [(None, "queued")]
+
+
+def test_stored_deliveries_by_type_and_repository(spark):
+    def stored(kind, action, repository, sender):
+        return delivery(id="x", event_type=kind, action=action) | {"repository": {"id": 1, "name": "r", "full_name": repository, "html_url": None}, "sender": {"id": 1, "login": sender, "type": "User"}}
+
+    bronze = spark.createDataFrame([stored("push", None, "o/r", "a"), stored("push", "", "o/r", "b"), stored("pull_request", "opened", "o/r", "b"), stored("push", None, "o/s", "a")], WEBHOOK_DELIVERIES)
+    assert sorted(tuple(r) for r in WB.type_action_counts(bronze).collect()) == [("pull_request", "opened", 1), ("push", "(none)", 3)]
+    assert [tuple(r) for r in WB.most_active_repositories(bronze).collect()] == [("o/r", 3, 2, 1, 2), ("o/s", 1, 1, 0, 1)]
+
+
 def test_distinct_ids_are_estimated_within_five_percent(spark):
     many = spark.range(40_000).selectExpr("cast(id as string) id", "cast(id % 4 as string) event_type", "'a' action", "'{}' raw_payload")
     assert all(abs(r.approx_distinct_ids - 10_000) <= 500 for r in WB.payload_profile(many).collect())

@@ -8,10 +8,13 @@ from datetime import date, datetime
 
 import pytest
 
+from telemetra.jobs import audit as audit_job
 from telemetra.jobs import reports as report_job
 from telemetra.jobs import webhooks as webhook_job
-from telemetra.sources.raw import WEBHOOK_DELIVERIES
+from telemetra.queries import runs
+from telemetra.sources.raw import AUDIT_OBJECTS, WEBHOOK_DELIVERIES
 from telemetra.sources.tables import ensure_table, upsert
+from tests.test_audit import gz, obj
 from tests.test_reports import _USAGE_SCHEMA, _usage_row
 from tests.test_webhooks import delivery
 
@@ -86,11 +89,36 @@ def test_report_stale_snapshot_never_wins(spark, scratch_dir):
     older = _usage_row("2026-07-01", "2026-07-05", datetime(2026, 7, 5), json.dumps({"enterprise_id": "7", "daily_active_users": 1}))
     report_job.refine(None, spark.createDataFrame([newer], _USAGE_SCHEMA), database)
     report_job.refine(None, spark.createDataFrame([newer], _USAGE_SCHEMA), database)
-    report_job.refine(None, spark.createDataFrame([older], _USAGE_SCHEMA), database)
-    rows = spark.table(f"`{database}`.enterprise_usage_daily").collect()
+    counts = report_job.refine(None, spark.createDataFrame([older], _USAGE_SCHEMA), database).first()
+    assert tuple(counts) == (1, 0, 0, 1, 0, 0, 0)
+    # The counts are of the rows given, not of all that is stored.
+    other = _usage_row("2026-07-02", "2026-07-08", datetime(2026, 7, 8), json.dumps({"enterprise_id": "7"}))
+    assert report_job.refine(None, spark.createDataFrame([other], _USAGE_SCHEMA), database).first().enterprise_rows == 1
+    rows = spark.table(f"`{database}`.enterprise_usage_daily").where("report_day = '2026-07-01'").collect()
     assert len(rows) == 1 and rows[0]["daily_active_users"] == 5
 
 
+def test_replay_selects_by_prefix_range_and_name(spark, scratch_dir):
+    names = [f"2026/07/0{d}/12/00/a.json.log.gz" for d in (1, 2, 3)]
+    spark.createDataFrame([obj(name, gz('{"@timestamp": 1783166400000, "action": "x.y"}')) for name in names], AUDIT_OBJECTS).write.parquet(f"{scratch_dir}/audit_objects.parquet")
+
+    def replayed(**chosen):
+        found = runs.audit_object_replay(spark, scratch_dir, **chosen).collect()
+        assert all((r.records_normalized, r.records_quarantined, r.object_rejected) == (1, 0, False) for r in found)
+        return sorted(names.index(r.object_key) for r in found)
+
+    assert replayed() == [0, 1, 2] and replayed(prefix="2026/07/02/") == [1]
+    assert replayed(start_after=names[0], end_key=names[1]) == [1] and replayed(keys=[names[2]], prefix="2026/07/01/") == [0, 2]
+
+
+def test_audit_hours_get_few_files(spark, scratch_dir):
+    objects = [obj(f"2026/07/04/{n:02}/00/{i}.json.log.gz", gz('{"@timestamp": 1783166400000, "action": "x.y"}'), modified=datetime(2026, 7, 4, n)) for n in range(12) for i in range(5)]
+    given = spark.createDataFrame(objects, AUDIT_OBJECTS).repartition(10)
+    audit_job.normalize(given, f"{scratch_dir}/bronze", f"{scratch_dir}/quarantine")
+    written = spark.read.parquet(f"{scratch_dir}/bronze")
+    assert written.count() == 60 and len(written.inputFiles()) <= 12 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_backfill_ranges_are_validated(spark):
     frame = spark.createDataFrame([delivery()], WEBHOOK_DELIVERIES)
     with pytest.raises(ValueError):
