@@ -10,7 +10,7 @@ within another of at least its priority is suppressed.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -143,8 +143,8 @@ RULES = rules()
 KEYWORDS = sorted({k for rule in RULES for k in rule.keywords} | {phrase.split()[0] for phrase in PHRASES}, key=lambda k: (-len(k), k))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+(?:(?<=[0-9])\+)?")
 _GATE = re.compile(rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])({'|'.join(map(re.escape, KEYWORDS))})(?:v?[0-9]+)?(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])")
-#: ">= 2" says the same as "2+".
-_LEAST = re.compile(r">=[ \t]*([0-9]+(?:\.[0-9]+)*)")
+#: ">= 2" says the same as "2+", but ">= 10k" is no version.
+_LEAST = re.compile(r">=[ \t]*([0-9]++(?:\.[0-9]++)*+)(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])")
 
 
 class Notice(NamedTuple):
@@ -168,12 +168,19 @@ def notices_in(lowered: str) -> tuple[list[Notice], list[tuple[str, int]]]:
 
     phrases = [(label, word(m.start())) for phrase, label in PHRASES.items() if phrase.split()[0] in present for m in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])", text)]
     kept: list[Notice] = []
+    # Kept ranges that lie within no other, in order: their starts and ends both grow.
+    starts_kept: list[int] = []
+    ends_kept: list[int] = []
     for rule in RULES:
         if not present.isdisjoint(rule.keywords):
             for m in rule.pattern.finditer(text):
                 start, end = word(m.start()), word(m.end() - 1) + 1
-                if not any(k.start <= start and end <= k.end for k in kept):
-                    kept.append(Notice(rule.label, start, end, rule.priority))
+                before = bisect_right(starts_kept, start)
+                if before and ends_kept[before - 1] >= end:
+                    continue
+                kept.append(Notice(rule.label, start, end, rule.priority))
+                within = slice(bisect_left(starts_kept, start), bisect_right(ends_kept, end))
+                starts_kept[within], ends_kept[within] = [start], [end]
     return sorted(kept, key=lambda n: (n.start, n.end)), sorted(phrases, key=lambda p: (p[1], p[0]))
 
 
