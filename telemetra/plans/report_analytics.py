@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import lenient_double, lenient_long
@@ -16,6 +16,7 @@ from telemetra.functions.text import lenient_double, lenient_long
 DEFAULT_AS_OF = date(2026, 8, 31)
 DEFAULT_START = date(2026, 6, 1)
 DEFAULT_END = date(2026, 8, 30)
+MONEY = "decimal(38,12)"
 CUSTOMIZATION_CATEGORIES = ("skill", "custom_agent", "mcp", "slash_cmd", "plugin")
 
 _TOKEN_USAGE = "token_usage struct<prompt_tokens_sum: string, output_tokens_sum: string, avg_tokens_per_request: string>"
@@ -70,6 +71,65 @@ def latest_billing_summary(billing_bronze: DataFrame) -> DataFrame:
     ).agg(F.sum("net_quantity").alias("net_quantity"), F.sum("net_amount").alias("net_amount"))
 
 
+def billing_adjustments(lines: DataFrame, collections: DataFrame) -> DataFrame:
+    """What each later collection of a billing report changed: lines added, removed or altered, and the amounts moved.
+
+    ``lines`` are those of every collection, ``collections`` names them all,
+    so that a line also counts as removed by a collection without items.
+    """
+    report = ["enterprise_slug", "report_type", "report_day"]
+    in_order = Window.partitionBy(*report).orderBy("collection_date")
+    steps = collections.select(
+        *report, "collection_date", (F.row_number().over(in_order) > 1).alias("_later"), F.lead("collection_date").over(in_order).alias("_next")
+    )
+    measures = ("net_quantity", "net_amount")
+    summed = lines.groupBy(*report, "collection_date", "billing_usage_key", "user_login").agg(
+        *[F.sum(F.coalesce(c, F.lit(0).cast(MONEY))).cast(MONEY).alias(c) for c in measures]
+    )
+    # Each line stands on the later side of its own collection and on the earlier side of the next.
+    line = F.struct(*measures)
+    sides = F.array(
+        F.struct(F.when(F.col("_later"), F.col("collection_date")).alias("collection_date"), F.lit(None).cast(f"struct<net_quantity: {MONEY}, net_amount: {MONEY}>").alias("before"), line.alias("after")),
+        F.struct(F.col("_next").alias("collection_date"), line.alias("before"), F.lit(None).cast(f"struct<net_quantity: {MONEY}, net_amount: {MONEY}>").alias("after")),
+    )
+    compared = (
+        summed.join(steps, [*report, "collection_date"])
+        .select("billing_usage_key", *report, "user_login", F.inline(sides))
+        .where("collection_date is not null")
+        .groupBy("billing_usage_key", "collection_date", *report, "user_login")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.col("before") != F.col("after"), "changed")
+    none = F.lit(0).cast(MONEY)
+    return compared.select(
+        "billing_usage_key", "collection_date", *report, "user_login", change.alias("change"),
+        F.col("before.net_quantity").alias("previous_net_quantity"), F.col("after.net_quantity").alias("net_quantity"),
+        F.col("before.net_amount").alias("previous_net_amount"), F.col("after.net_amount").alias("net_amount"),
+        (F.coalesce("after.net_amount", none) - F.coalesce("before.net_amount", none)).cast(MONEY).alias("amount_change"),
+    ).where("change is not null")
+
+
+def credit_reconciliation_daily(billing_bronze: DataFrame, user_usage: DataFrame) -> DataFrame:
+    """Credits billed per user and day beside the credits the usage report shows; credits without a user share a null login."""
+    billed = _latest_collection_rows(billing_bronze.where(F.col("report_type") == "ai_credit"), ["enterprise_slug", "report_day", "report_type"])
+    none = F.lit(0).cast(MONEY)
+    login = F.nullif(F.lower("user_login"), F.lit("")).alias("user_login")
+
+    def credits(column: str) -> Column:
+        return F.coalesce(F.col(column).try_cast(MONEY), none)
+
+    sides = billed.select(F.try_to_date("report_day").alias("report_day"), "enterprise_slug", login, credits("gross_quantity").alias("billed"), none.alias("reported"), F.lit(True).alias("is_billing"))
+    sides = sides.unionByName(user_usage.select("report_day", "enterprise_slug", login, none.alias("billed"), credits("ai_credits_used").alias("reported"), F.lit(False).alias("is_billing")))
+    found = F.when(~F.max("is_billing"), "usage").when(F.min("is_billing"), "billing").otherwise("both")
+    summed = sides.groupBy("report_day", "enterprise_slug", "user_login").agg(
+        F.sum("billed").cast(MONEY).alias("billed_credits"), F.sum("reported").cast(MONEY).alias("reported_credits"), found.alias("found_in")
+    )
+    return summed.select(
+        "report_day", "enterprise_slug", "user_login", "billed_credits", "reported_credits",
+        (F.col("billed_credits") - F.col("reported_credits")).cast(MONEY).alias("difference"), "found_in",
+    )
+
+
 def latest_usage_coverage(usage_bronze: DataFrame) -> DataFrame:
     """Records and distinct users, repositories and teams in each latest usage collection."""
     latest = _latest_collection_rows(usage_bronze, ["enterprise_slug", "report_day", "report_type"])

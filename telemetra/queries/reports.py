@@ -123,6 +123,16 @@ def latest_billing_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_billing_summary(billing_bronze(spark, root))
 
 
+def billing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each later collection of a billing report changed."""
+    lines = R.billing_lines(labelled_reports(spark, root, usage=False))
+    return A.billing_adjustments(lines, R.billing_collections(raw.report_responses(spark, root)))
+
+
+def credit_reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.credit_reconciliation_daily(billing_bronze(spark, root), user_records(spark, root))
+
+
 def latest_usage_coverage(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_usage_coverage(usage_bronze(spark, root))
 

@@ -82,6 +82,10 @@ def report_silver_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def billing_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return report_job.record_adjustments(report_queries.billing_changes(spark, root), fresh_database(spark, "ledger"))
+
+
 def audit_bronze_normalize(spark: SparkSession, root: str) -> DataFrame:
     objects = raw.audit_objects(spark, root)
     folder = fresh_folder(spark, "audit")

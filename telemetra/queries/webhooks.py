@@ -222,3 +222,7 @@ def actions_usage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def pull_request_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return A.pull_request_flow_daily(family(spark, root, "pull_requests"))
+
+
+def security_alert_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.security_alert_backlog_daily(stage(family(spark, root, "security_alerts")))
