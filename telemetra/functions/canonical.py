@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 # Ship this module's functions by value with the UDFs that use them, so
 # executors run them without the package being installed there.
@@ -45,6 +45,20 @@ def _canonical_utf8(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: canonical_text(t, False), na_action="ignore")
 
 
+@pandas_udf(BooleanType())
+def is_json(texts: pd.Series) -> pd.Series:
+    """Whether :func:`canonical_json` would give a text, without making it."""
+
+    def reads(text: str | None) -> bool:
+        try:
+            json.loads(text)
+        except (TypeError, ValueError, RecursionError):
+            return False
+        return True
+
+    return texts.map(reads)
+
+
 def canonical_json(text: Column, ensure_ascii: bool = True) -> Column:
     """Canonical JSON of a text column (null when the text is not JSON)."""
     return _canonical_ascii(text) if ensure_ascii else _canonical_utf8(text)

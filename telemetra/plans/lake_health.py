@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.operators.webhooks import FAMILY_EVENT_TYPES
+
 # Alarm window per feed.
 BREACH_WINDOWS = (("webhook", "1 hour"), ("audit", "5 minutes"), ("report", "1 day"))
 
@@ -39,7 +41,11 @@ def quality_checks(
     audit_quarantine: DataFrame, silver: dict[str, tuple[str, DataFrame]], roster_summary: DataFrame,
     roster_users: DataFrame, roster_licenses: DataFrame,
 ) -> DataFrame:
-    """One row per check: completeness, uniqueness and referential rules with violation counts."""
+    """One row per check: completeness, uniqueness and referential rules with violation counts.
+
+    ``events``, ``families`` and ``silver`` are the stored tables, where a run
+    that stopped half-way or a second writer would show.
+    """
     results = []
     results.append(bronze.agg(*_check("bronze_rows_with_delivery_id", "webhook_deliveries",
                                       F.count_if(F.trim(F.col("id")) == "") + F.count_if(F.col("id").isNull()), F.count(F.lit(1)))))
@@ -50,6 +56,8 @@ def quality_checks(
     for name, family in families.items():
         orphans = family.join(events, "delivery_id", "left_anti")
         results.append(orphans.agg(*_check("family_rows_have_canonical_event", name, F.count(F.lit(1)), F.lit(None))))
+        missing = events.where(F.col("event_type").isin(*FAMILY_EVENT_TYPES[name])).join(family, "delivery_id", "left_anti")
+        results.append(missing.agg(*_check("canonical_events_have_family_row", name, F.count(F.lit(1)), F.lit(None))))
     results.append(audit_bronze.agg(*_check("audit_event_time_present", "audit_bronze_events",
                                             F.count_if(F.col("event_timestamp").isNull()), F.count(F.lit(1)))))
     per_doc = audit_bronze.groupBy("document_id").agg(F.countDistinct("payload_sha256").alias("h"))

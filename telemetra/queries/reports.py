@@ -84,7 +84,7 @@ def usage_bronze_collect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_manifest(raw.report_responses(spark, root), usage_bronze(spark, root))
+    return R.report_manifest(raw.report_responses(spark, root), raw.usage_report_lines(spark, root))
 
 
 # -- silver tables ------------------------------------------------------------

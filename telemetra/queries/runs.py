@@ -23,7 +23,6 @@ from telemetra.operators import audit as AU
 from telemetra.operators import envelope as E
 from telemetra.operators import identity as I
 from telemetra.operators import reports as R
-from telemetra.operators import webhooks as W
 from telemetra.plans import lake_health as H
 from telemetra.queries import audit as audit_queries
 from telemetra.queries import reports as report_queries
@@ -126,14 +125,16 @@ def quarantine_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    # Several checks read each refined frame: stage each once.
-    events = stage(webhook_queries.canonical_with(spark, root, tuple(webhook_job.FAMILY_TABLES), keep_payload=False))
-    families = {name: W.family_table(events, name) for name in ("workflow_runs", "pull_requests")}
-    labelled = stage(report_queries.labelled_reports(spark, root))
-    silver = {name: (key, build(labelled)) for name, (key, build) in R.SILVER_TABLES.items()}
+    """Run the silver jobs into fresh tables and check what they stored."""
+    webhooks, reports = fresh_database(spark, "webhooks"), fresh_database(spark, "reports")
+    deliveries = raw.webhook_deliveries(spark, root)
+    webhook_job.refine(deliveries, webhooks)
+    report_job.refine(report_queries.billing_bronze(spark, root), report_queries.usage_bronze(spark, root), reports)
+    families = {family: spark.table(f"`{webhooks}`.{table}") for family, table in webhook_job.FAMILY_TABLES.items()}
+    silver = {name: (key, spark.table(f"`{reports}`.{name}")) for name, (key, _) in R.SILVER_TABLES.items()}
     normalized = stage(audit_queries.normalized(spark, root))
     pages = raw.roster_pages(spark, root)
     return H.quality_checks(
-        raw.webhook_deliveries(spark, root), events, families, AU.bronze_rows(normalized), AU.quarantine_rows(normalized),
+        deliveries, spark.table(f"`{webhooks}`.events"), families, AU.bronze_rows(normalized), AU.quarantine_rows(normalized),
         silver, I.snapshot_summary(pages), I.roster_users(pages), I.roster_licenses(pages),
     )

@@ -69,7 +69,8 @@ def test_usage_lines_index_aliases_and_failed_collections(spark):
         line("users", "2026-07-02", "2026-07-06", 0, 2, "{broken"),
     ]
     responses = spark.createDataFrame([good, bad, empty], REPORT_RESPONSES)
-    usage = R.usage_bronze(responses, spark.createDataFrame(lines, USAGE_REPORT_LINES))
+    collected = spark.createDataFrame(lines, USAGE_REPORT_LINES)
+    usage = R.usage_bronze(responses, collected)
     got = usage.orderBy("record_index").collect()
     assert [r["record_index"] for r in got] == [0, 1, 2]
     assert [r["user_id"] for r in got] == [10, 20, 30]
@@ -77,7 +78,7 @@ def test_usage_lines_index_aliases_and_failed_collections(spark):
     canonical = json.dumps({"enterprise_id": "7", "userId": 20, "login": "flat"}, sort_keys=True, separators=(",", ":"))
     assert got[1]["raw_payload"] == canonical
     assert got[1]["record_id"] == hashlib.sha256(canonical.encode()).hexdigest()
-    manifest = {r["report_day"]: r for r in R.report_manifest(responses, usage).collect()}
+    manifest = {r["report_day"]: r for r in R.report_manifest(responses, collected).collect()}
     assert (manifest["2026-07-01"]["part_count"], manifest["2026-07-01"]["record_count"]) == (2, 3)
     assert manifest["2026-07-02"]["record_count"] == 0
     assert manifest["2026-07-03"]["no_data"] is True and manifest["2026-07-03"]["part_count"] == 0
