@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,11 +37,17 @@ TYPE = (
     r"|[ \t]+(?:\*?string|\[\]byte|[Aa]s[ \t]+[A-Za-z_][\w.]*|(?(var)[*\[\]]*[A-Za-z_][\w.]*|(?!)))[ \t]*(?==(?!=)))?"
 )
 ASSIGNS = r"[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*"
-#: A quoted literal ends at the first quote that is not escaped, or at the last one if all are; a bare one at a space or bracket.
+#: What may stand between the operator and a quote: a bracket, and letters that mark bytes, raw or formatted text.
+OPENING = r"""(?:\([ \t]*(?=[\w@$]{0,2}["'`]))?(?:(?:[BbFfRrUu]{1,2}|[@$]{1,2})(?=["']))?"""
+#: A quoted literal ends at the first quote that is not escaped, or at the last one if all are; a bare one at a space or
+#: bracket. Three quotes or a backtick take everything up to their like, and "|" or ">" the line below, as in YAML.
 LITERAL = (
-    r"""(?:"(?P<double>(?:[^"\\\n]++|\\.)*\\?)"|'(?P<single>(?:[^'\\\n]++|\\.)*\\?)'"""
-    r"""|(?P<bare>[^\s"',;(){}\[\]<>]+))"""
+    OPENING
+    + r"""(?:\"{3}(?P<long_double>(?:(?!\"{3})[^\n])+)|'{3}(?P<long_single>(?:(?!'{3})[^\n])+)|`(?P<tick>[^`\n]*)`"""
+    r"""|"(?P<double>(?:[^"\\\n]++|\\.)*\\?)"|'(?P<single>(?:[^'\\\n]++|\\.)*\\?)'"""
+    r"""|[|>][+\-\d]*[ \t]*\r?\n[ \t]+(?P<block>\S+)|(?P<bare>[^\s"'`,;(){}\[\]<>]+))"""
 )
+BLOCK = re.compile(r"[:=][ \t]*[|>][+\-\d]*[ \t]*\r?$")
 PAIR = re.compile(rf"(?<![\w.\-])(?P<var>(?<=\bvar[ \t]))?{NAME}{TYPE}{ASSIGNS}{LITERAL}")
 ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:\-]*)(?:\s[^<>]*)?>\s*+(?:<!\[CDATA\[(?P<data>[^\]]*)\]\]>\s*|(?P<content>[^<]+))</(?P=name)\s*>")
 OPERATOR = re.compile("[=:]")
@@ -88,6 +96,9 @@ def pairs(text: str) -> list[tuple[str, int, int, bool]]:
         start = text.rfind("\n", done, operator.start()) + 1 or done
         end = text.find("\n", operator.end())
         done = len(text) if end < 0 else end
+        if BLOCK.search(text, start, done):
+            end = text.find("\n", done + 1)
+            done = len(text) if end < 0 else end
         for pair in PAIR.finditer(text, start, done):
             literal = (*pair.span(pair.lastgroup), pair.lastgroup == "bare")
             found.append((pair["name"], *literal))
@@ -104,16 +115,20 @@ def pairs(text: str) -> list[tuple[str, int, int, bool]]:
 
 def assigned_secrets(text: str) -> list[Span]:
     """Literals that end up under a sensitive name, directly or through constants defined in the text."""
-    lexed = pairs(text)
+    lexed = sorted(pairs(text), key=itemgetter(1))
     if not any(name_score(name) for name, *_ in lexed):
         return []
-    constants = {name: (start, end, bare) for name, start, end, bare in lexed}
+    constants: dict[str, list[tuple[int, int, bool]]] = {}
+    for name, *literal in lexed:
+        constants.setdefault(name, []).append(tuple(literal))
     found = {}
     for name, start, end, bare in lexed:
         passed = {name}
         while bare and (source := text[start:end]) in constants and source not in passed:
             passed.add(source)
-            start, end, bare = constants[source]
+            # The latest value given before this use; a name only set further down has its first value there.
+            before = bisect_left(constants[source], (start,))
+            start, end, bare = constants[source][max(before - 1, 0)]
         score = name_score(name) * literal_score(text[start:end])
         if score >= LEAST_SCORE and score > found.get((start, end), Span("", 0, 0, None, 0.0)).score:
             found[start, end] = Span("literal", start, end, name, score)
