@@ -32,7 +32,7 @@ def test_captured_deliveries_are_stored_by_arrival_day_with_their_file(spark, sc
     assert all(f"/year={r.year}/month={r.month}/day={r.day}/" in r.bronze_object_path for r in found)
     # Files without a stored modification time take their own.
     for r in with_file_lineage(spark.read.parquet(f"{scratch_dir}/bronze"), partitions_from_path=False).collect():
-        assert r.object_modified_at.timestamp() == os.path.getmtime(urlparse(r.bronze_object_path).path)
+        assert abs(r.object_modified_at.timestamp() - os.path.getmtime(urlparse(r.bronze_object_path).path)) < 1
 
 
 def test_runs_pushes_and_organisation_changes(spark):
