@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from telemetra.jobs import roster
 from telemetra.operators import identity as I
 from telemetra.sources.raw import ROSTER_PAGES
 
@@ -43,3 +44,18 @@ def test_complete_snapshot_is_published_without_personal_fields(spark):
     assert not any("saml" in c or "email" in c for c in users.columns)
     assert users.first()["member_roles"] == []
     assert I.roster_licenses(frame).count() == 101
+
+
+def test_publishing_one_enterprise_keeps_the_other(spark, scratch_dir):
+    def publish(*pages):
+        return roster.publish(spark.createDataFrame(list(pages), ROSTER_PAGES), scratch_dir).count()
+
+    def stored(name):
+        return sorted((r.enterprise_slug, str(r.snapshot_date)) for r in spark.read.parquet(f"{scratch_dir}/{name}").collect())
+
+    assert publish(page("2026-07-01", 1, [user(1), user(2)]), page("2026-07-01", 1, [user(3)], slug="ent-b")) == 2
+    # A second run of one enterprise replaces its own snapshot, and an incomplete one nothing.
+    assert publish(page("2026-07-01", 1, [user(4)], slug="ent-b"), page("2026-07-01", 2, [user(1)])) == 1
+    assert stored("enterprise_users_daily") == [("ent-a", "2026-07-01")] * 2 + [("ent-b", "2026-07-01")]
+    assert stored("enterprise_license_summary_daily") == [("ent-a", "2026-07-01"), ("ent-b", "2026-07-01")]
+    assert "user4" in {r.github_login for r in spark.read.parquet(f"{scratch_dir}/enterprise_licenses_daily").collect()}
