@@ -3,10 +3,12 @@
 Ids are cut into blocks that are coded independently, each from a fresh
 model. Within a block three predictions compete for the next id: the id that
 last followed the two ids before it (order 2), the id that last followed the
-one before it (order 1), and the ids seen recently at all (order 0). The range
-coder codes which of them holds, under the mean of two adaptive
-distributions: one chosen by how reliable the order-2 prediction has been, the
-other by the order-1 prediction.
+one before it (order 1), and how often each id occurs among all ids coded
+together (order 0). The range coder codes which of them is used, under the
+mean of two adaptive distributions: one chosen by how reliable the order-2
+prediction has been, the other by the order-1 prediction. An id that neither
+context predicts is then coded by its frequency. The frequencies are counted
+once and stored beside the blocks, so a block needs no others to be read.
 
 Blocks share no state, so many blocks advance together, one id of each at a
 time, as NumPy vectors.
@@ -19,29 +21,34 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 512
+BLOCK_IDS = 2048
 MAX_ID = (1 << 16) - 1
 
-# Symbols: the order-2 id; the order-1 id; a recent id by its slot; ids below 2^12 and 2^16 as they are.
-ORDER_2, ORDER_1, RECENT, SHORT, LONG = range(5)
-RECENT_BITS, SHORT_BITS, LONG_BITS = 8, 12, 16
-RAW_BITS = np.array([0, 0, RECENT_BITS, SHORT_BITS, LONG_BITS], np.uint64)
-# A distribution is a 64-bit number of four 16-bit fields: where symbols 1 to 4 begin, out of 2^14.
+# Symbols: the order-2 id; the order-1 id; any id by its frequency.
+ORDER_2, ORDER_1, PLAIN = range(3)
+# A distribution is a 32-bit number of two 16-bit fields: where symbols 1 and 2 begin, out of 2^14.
 SCALE_BITS, RATE = 14, 5
-SLOTS_1, SLOTS_2 = 8, 9  # bits of the tables of followers
+SHARE_BITS = 18  # frequencies are shares of 2^18
+SLOTS_1, SLOTS_2 = 10, 11  # bits of the tables of followers
 
-_FIELDS = np.uint64(0x0001000100010001)
 _WORD, _LOW_WORD = np.uint64(32), np.uint64((1 << 32) - 1)
-_SCALE = np.uint64(SCALE_BITS)
+_SCALE, _SHARE = np.uint64(SCALE_BITS), np.uint64(SHARE_BITS)
 
 
-def _distribution(starts: list[int]) -> np.uint64:
-    return np.array(starts, "<u2").view("<u8")[0]
+def _distribution(starts: list[int]) -> np.uint32:
+    return np.array(starts, "<u2").view("<u4")[0]
 
 
-EVEN = _distribution([k * (1 << SCALE_BITS) // 5 for k in range(1, 5)])
+EVEN = _distribution([k * (1 << SCALE_BITS) // 3 for k in (1, 2)])
 #: What a distribution moves towards once a symbol was seen; no share ever reaches zero.
-GOALS = np.array([_distribution([k << RATE if k <= s else (1 << SCALE_BITS) - (5 - k << RATE) for k in range(1, 5)]) for s in range(5)])
+GOALS = np.array([_distribution([k << RATE if k <= s else (1 << SCALE_BITS) - (3 - k << RATE) for k in (1, 2)]) for s in range(3)])
+
+
+def frequencies(ids: np.ndarray) -> np.ndarray:
+    """The share of each id up to the largest: at least 1 if it occurs, all together at most 2^18."""
+    counts = np.bincount(ids)
+    present = counts > 0
+    return present + counts * ((1 << SHARE_BITS) - np.count_nonzero(present)) // len(ids)
 
 
 class Predictor:
@@ -49,15 +56,14 @@ class Predictor:
 
     def __init__(self, blocks: int) -> None:
         self.blocks = np.arange(blocks)
-        self.base_0, self.base_1, self.base_2 = (self.blocks << bits for bits in (RECENT_BITS, SLOTS_1, SLOTS_2))
-        self.recent = np.zeros(blocks << RECENT_BITS, np.int64)
+        self.base_1, self.base_2 = (self.blocks << bits for bits in (SLOTS_1, SLOTS_2))
         # Followers: the id in the low 16 bits, above it how often it was right (1 to 3; 0: none yet).
         self.table_1, self.table_2 = np.zeros(blocks << SLOTS_1, np.int64), np.zeros(blocks << SLOTS_2, np.int64)
         self.mixed_1, self.mixed_2 = np.full(blocks * 4, EVEN), np.full(blocks * 4, EVEN)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.edges = np.zeros((blocks, 6), np.int16)
-        self.edges[:, 5] = 1 << SCALE_BITS
-        self.first_edge = self.blocks * 6
+        self.edges = np.zeros((blocks, 4), np.int16)
+        self.edges[:, 3] = 1 << SCALE_BITS
+        self.first_edge = self.blocks * 4
 
     def predict(self) -> np.ndarray:
         """Mixed distribution of the next symbol; leaves the predicted ids in ``seen_1`` and ``seen_2``."""
@@ -74,7 +80,7 @@ class Predictor:
 
     def bounds(self, mixed: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each block's symbol begins in its distribution, and its share."""
-        self.edges[:, 1:5] = mixed.reshape(-1, 4)
+        self.edges[:, 1:3] = mixed.reshape(-1, 2)
         at, flat = self.first_edge + symbols, self.edges.ravel()
         begin = flat.take(at)
         return begin.astype(np.uint64), (flat.take(at + 1) - begin).astype(np.uint64)
@@ -86,28 +92,26 @@ class Predictor:
             step = goal - old
             step >>= RATE
             step += old
-            mixed[row] = step.view(np.uint64)
+            mixed[row] = step.view(np.uint32)
         for table, at, seen in ((self.table_1, self.at_1, self.seen_1), (self.table_2, self.at_2, self.seen_2)):
             # A follower that was right gains a point, up to 3; any other is replaced.
             right = (seen & MAX_ID) == ids
             table[at] = np.minimum((seen >> 16) * right + 1, 3) << 16 | ids
-        self.recent[self.base_0 + slot(ids)] = ids
         self.before, self.last = self.last, ids
 
 
-def slot(ids: np.ndarray) -> np.ndarray:
-    """Place of an id in the table of recent ids."""
-    return (ids ^ ids >> RECENT_BITS) & (1 << RECENT_BITS) - 1
-
-
 @dataclass
 class Coded:
-    """Coded ids: per block its number of ids, of 32-bit words and the CRC-32 of its ids (as uint32)."""
+    """Coded ids: per block its number of ids, of 32-bit words and the CRC-32 of its ids (as uint32).
+
+    ``shares`` holds the frequencies of all ids, compressed.
+    """
 
     counts: np.ndarray
     words: np.ndarray
     checks: np.ndarray
     payload: bytes
+    shares: bytes
 
 
 def _checks(table: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -120,7 +124,7 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     if len(ids) and (ids.min() < 0 or ids.max() > MAX_ID):
         raise ValueError("token ids must lie between 0 and 65535")
     if not len(ids):
-        return Coded(*(np.zeros(0, np.int64) for _ in range(3)), b"")
+        return Coded(*(np.zeros(0, np.int64) for _ in range(3)), b"", b"")
     width = min(block, len(ids))
     blocks = -(-len(ids) // width)
     table = np.zeros(blocks * width, np.int64)
@@ -129,25 +133,28 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     counts = np.full(blocks, width)
     counts[-1] = len(ids) - (blocks - 1) * width
 
+    shares = frequencies(ids)
+    starts = (np.cumsum(shares) - shares).astype(np.uint64)
+    sizes = shares.astype(np.uint64)
     model = Predictor(blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     out, used = np.zeros((blocks, width + 2), np.uint64), np.zeros(blocks, np.int64)
     for now in np.ascontiguousarray(table.T):
         mixed = model.predict()
-        place = slot(now)
-        symbol = LONG - (now < 1 << SHORT_BITS)
-        raw = now.copy()
-        known = model.recent.take(model.base_0 + place) == now
-        np.copyto(symbol, RECENT, where=known)
-        np.copyto(raw, place, where=known)
-        np.copyto(symbol, ORDER_1, where=(model.seen_1 & MAX_ID) == now)
-        np.copyto(symbol, ORDER_2, where=(model.seen_2 & MAX_ID) == now)
+        symbol = np.full(blocks, PLAIN)
+        first, second = (model.seen_1 & MAX_ID) == now, (model.seen_2 & MAX_ID) == now
+        np.copyto(symbol, ORDER_1, where=first)
+        np.copyto(symbol, ORDER_2, where=second)
+        # A predicted id takes the whole range that is left to it.
+        start, size = starts.take(now), sizes.take(now)
+        start[first | second], size[first | second] = 0, 1 << SHARE_BITS
         begin, share = model.bounds(mixed, symbol)
         span >>= _SCALE
         shift = span * begin
         span *= share
-        span >>= RAW_BITS.take(symbol)
-        shift += span * (raw.view(np.uint64) * (symbol >= RECENT))
+        span >>= _SHARE
+        shift += span * start
+        span *= size
         low += shift
         carry = np.flatnonzero(low < shift)
         if len(carry):
@@ -165,17 +172,24 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     for place in range(out.shape[1] - 1, 0, -1):  # carries ripple towards the first word
         out[:, place - 1] += out[:, place] >> _WORD
     inside = np.arange(out.shape[1]) < used[:, None]
-    return Coded(counts, used, _checks(table, counts), (out[inside] & _LOW_WORD).astype("<u4").tobytes())
+    return Coded(counts, used, _checks(table, counts), (out[inside] & _LOW_WORD).astype("<u4").tobytes(), zlib.compress(shares.astype("<u4").tobytes()))
 
 
 def decode(coded: Coded) -> np.ndarray:
-    """The ids; raises ``ValueError`` if a block does not match its checksum."""
+    """The ids; raises ``ValueError`` if the frequencies are damaged or a block does not match its checksum."""
     blocks = len(coded.counts)
     if not blocks:
         return np.zeros(0, np.int64)
     width = int(coded.counts.max())
     words = np.zeros((blocks, int(coded.words.max()) + 2), np.uint64)
     words[np.arange(words.shape[1]) < coded.words[:, None]] = np.frombuffer(coded.payload, "<u4")
+    try:
+        shares = np.frombuffer(zlib.decompress(coded.shares), "<u4")
+    except zlib.error as error:
+        raise ValueError("the frequencies of token ids are damaged") from error
+    starts, sizes = (np.cumsum(shares) - shares).astype(np.uint64), shares.astype(np.uint64)
+    known = np.repeat(np.arange(len(shares)), shares)
+    last = np.uint64(len(known) - 1)
     model = Predictor(blocks)
     value, used = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
     span = np.full(blocks, (1 << 64) - 1, np.uint64)
@@ -184,21 +198,21 @@ def decode(coded: Coded) -> np.ndarray:
     for step in range(width):
         mixed = model.predict()
         span >>= _SCALE
-        place = np.minimum(value // span, top) * _FIELDS
-        symbol = np.bitwise_count((mixed <= place.view(np.int16)).view(np.uint32)).astype(np.int64)
+        place = np.minimum(value // span, top).astype(np.int16)
+        symbol = (mixed.reshape(-1, 2) <= place[:, None]).view(np.uint16).ravel()
+        symbol = np.bitwise_count(symbol).astype(np.int64)
         begin, share = model.bounds(mixed, symbol)
         value -= span * begin
         span *= share
-        now = np.where(symbol == ORDER_2, model.seen_2, model.seen_1) & MAX_ID
-        plain = np.flatnonzero(symbol >= RECENT)
-        kind = symbol[plain]
-        unit = span[plain] >> RAW_BITS.take(kind)
-        rest = value[plain]
-        raw = np.minimum(rest // unit, MAX_ID)
-        span[plain], value[plain] = unit, rest - raw * unit
-        raw = raw.astype(np.int64)
-        old = model.recent.take(model.base_0[plain] + (raw & (1 << RECENT_BITS) - 1))
-        now[plain] = np.where(kind == RECENT, old, raw)
+        span >>= _SHARE
+        now = known.take(np.minimum(value // span, last).view(np.int64))
+        start, size = starts.take(now), sizes.take(now)
+        for kind, seen in ((ORDER_1, model.seen_1), (ORDER_2, model.seen_2)):
+            hit = symbol == kind
+            np.copyto(now, seen & MAX_ID, where=hit)
+            start[hit], size[hit] = 0, 1 << SHARE_BITS
+        value -= span * start
+        span *= size
         table[step] = now
         full = np.flatnonzero(span <= _LOW_WORD)
         value[full] = value[full] << _WORD | words[full, np.minimum(used[full], words.shape[1] - 1)]

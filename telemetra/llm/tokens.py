@@ -1,8 +1,8 @@
 """Write documents as token ids, and read them back.
 
 The ids are stored as a Parquet dataset of groups: consecutive documents in
-ascending id order, their lengths, and their ids in coded blocks (see
-:mod:`telemetra.llm.range_coder`). Parquet is the container because Spark
+ascending id order, their lengths, and their ids in coded blocks with the
+frequencies they share (see :mod:`telemetra.llm.range_coder`). Parquet is the container because Spark
 commits it safely on any store and after lost executors; the payload is
 already compressed.
 """
@@ -31,7 +31,7 @@ TEXT_BYTES = 4 << 20
 
 GROUPS = (
     "part int, number int, doc_ids array<bigint>, lengths array<bigint>, "
-    "block_ids array<bigint>, block_words array<bigint>, block_checks array<bigint>, payload binary"
+    "block_ids array<bigint>, block_words array<bigint>, block_checks array<bigint>, payload binary, shares binary"
 )
 
 #: Lower-case Latin letters that normalisation leaves as they are, and a run of marks after them: tokenized apart.
@@ -115,9 +115,9 @@ def _group(number: int, doc_ids: list, lengths: list[np.ndarray], ids: list[np.n
     coded = encode(np.concatenate(ids))
     row = {
         "part": TaskContext.get().partitionId(), "number": number, "doc_ids": doc_ids, "lengths": np.concatenate(lengths),
-        "block_ids": coded.counts, "block_words": coded.words, "block_checks": coded.checks, "payload": coded.payload,
+        "block_ids": coded.counts, "block_words": coded.words, "block_checks": coded.checks, "payload": coded.payload, "shares": coded.shares,
     }
-    kinds = [pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 5, pa.binary()]
+    kinds = [pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 5, pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds)], list(row))
 
 
@@ -163,8 +163,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, number, doc_ids, lengths, *blocks, payload = (column[row] for column in batch.columns)
-                ids = decode(Coded(*(b.values.to_numpy() for b in blocks), payload.as_py())).astype("<u4")
+                part, number, doc_ids, lengths, *blocks, payload, shares = (column[row] for column in batch.columns)
+                ids = decode(Coded(*(b.values.to_numpy() for b in blocks), payload.as_py(), shares.as_py())).astype("<u4")
                 ends = np.cumsum(lengths.values.to_numpy())
                 begins = ends - lengths.values.to_numpy()
                 checks = [zlib.crc32(ids[a:b]) for a, b in zip(begins, ends)]
