@@ -2,13 +2,13 @@
 
 Ids are cut into blocks that are coded independently, each from a fresh
 model. Within a block three predictions compete for the next id: the id that
-last followed the two ids before it (order 2), the id that last followed the
-one before it (order 1), and how often each id occurs among all ids coded
-together (order 0). The range coder codes which of them is used, under the
+last followed the two ids before it (order 2), the id that most often follows
+the one before it (order 1), and how often each id occurs (order 0). The range coder codes which of them is used, under the
 mean of two adaptive distributions: one chosen by how reliable the order-2
-prediction has been, the other by the order-1 prediction. An id that neither
-context predicts is then coded by its frequency. The frequencies are counted
-once and stored beside the blocks, so a block needs no others to be read.
+prediction has been, the other by how common the order-1 follower is. An id
+that neither context predicts is then coded by its frequency. Frequencies and
+followers are counted once over all ids coded together and stored beside the
+blocks; all else is learnt within a block, so it needs no others to be read.
 
 Blocks share no state, so many blocks advance together, one id of each at a
 time, as NumPy vectors.
@@ -29,7 +29,7 @@ ORDER_2, ORDER_1, PLAIN = range(3)
 # A distribution is a 32-bit number of two 16-bit fields: where symbols 1 and 2 begin, out of 2^14.
 SCALE_BITS, RATE = 14, 5
 SHARE_BITS = 18  # frequencies are shares of 2^18
-SLOTS_1, SLOTS_2 = 10, 11  # bits of the tables of followers
+SLOTS = 11  # bits of a block's table of order-2 followers
 
 _WORD, _LOW_WORD = np.uint64(32), np.uint64((1 << 32) - 1)
 _SCALE, _SHARE = np.uint64(SCALE_BITS), np.uint64(SHARE_BITS)
@@ -51,14 +51,30 @@ def frequencies(ids: np.ndarray) -> np.ndarray:
     return present + counts * ((1 << SHARE_BITS) - np.count_nonzero(present)) // len(ids)
 
 
+def followers(ids: np.ndarray) -> np.ndarray:
+    """For each id up to the largest its most frequent follower, and above 16 bits how common that is (0 to 3 quarters)."""
+    pairs = np.sort(ids[:-1] << 16 | ids[1:])
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts = np.diff(first, append=len(pairs))
+    before, after = pairs[first] >> 16, pairs[first] & MAX_ID
+    found = np.zeros(ids.max() + 1, np.int64)
+    starts = np.flatnonzero(np.diff(before, prepend=-1))
+    if len(starts):
+        best = np.maximum.reduceat(counts << 16 | after, starts)
+        quarters = np.minimum(4 * (best >> 16) // np.add.reduceat(counts, starts), 3)
+        found[before[starts]] = quarters << 16 | best & MAX_ID
+    return found
+
+
 class Predictor:
     """Model of many blocks at once; element ``i`` of every vector belongs to block ``i``."""
 
-    def __init__(self, blocks: int) -> None:
+    def __init__(self, blocks: int, follows: np.ndarray) -> None:
         self.blocks = np.arange(blocks)
-        self.base_1, self.base_2 = (self.blocks << bits for bits in (SLOTS_1, SLOTS_2))
-        # Followers: the id in the low 16 bits, above it how often it was right (1 to 3; 0: none yet).
-        self.table_1, self.table_2 = np.zeros(blocks << SLOTS_1, np.int64), np.zeros(blocks << SLOTS_2, np.int64)
+        self.base = self.blocks << SLOTS
+        self.follows = follows
+        # The follower of two ids in the low 16 bits, above it how often it was right (1 to 3; 0: none yet).
+        self.table = np.zeros(blocks << SLOTS, np.int32)
         self.mixed_1, self.mixed_2 = np.full(blocks * 4, EVEN), np.full(blocks * 4, EVEN)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
         self.edges = np.zeros((blocks, 4), np.int16)
@@ -67,10 +83,8 @@ class Predictor:
 
     def predict(self) -> np.ndarray:
         """Mixed distribution of the next symbol; leaves the predicted ids in ``seen_1`` and ``seen_2``."""
-        turn = self.last * 40503
-        self.at_1 = (turn >> 5 & (1 << SLOTS_1) - 1) + self.base_1
-        self.at_2 = (turn + self.before * 30011 >> 4 & (1 << SLOTS_2) - 1) + self.base_2
-        self.seen_1, self.seen_2 = self.table_1.take(self.at_1), self.table_2.take(self.at_2)
+        self.at = (self.last * 40503 + self.before * 30011 >> 4 & (1 << SLOTS) - 1) + self.base
+        self.seen_1, self.seen_2 = self.follows.take(self.last), self.table.take(self.at)
         blocks = len(self.blocks)
         self.row_1, self.row_2 = (self.seen_1 >> 16) * blocks + self.blocks, (self.seen_2 >> 16) * blocks + self.blocks
         self.own_1, self.own_2 = self.mixed_1.take(self.row_1), self.mixed_2.take(self.row_2)
@@ -93,10 +107,9 @@ class Predictor:
             step >>= RATE
             step += old
             mixed[row] = step.view(np.uint32)
-        for table, at, seen in ((self.table_1, self.at_1, self.seen_1), (self.table_2, self.at_2, self.seen_2)):
-            # A follower that was right gains a point, up to 3; any other is replaced.
-            right = (seen & MAX_ID) == ids
-            table[at] = np.minimum((seen >> 16) * right + 1, 3) << 16 | ids
+        # A follower that was right gains a point, up to 3; any other is replaced.
+        right = (self.seen_2 & MAX_ID) == ids
+        self.table[self.at] = np.minimum((self.seen_2 >> 16) * right + 1, 3) << 16 | ids
         self.before, self.last = self.last, ids
 
 
@@ -104,7 +117,7 @@ class Predictor:
 class Coded:
     """Coded ids: per block its number of ids, of 32-bit words and the CRC-32 of its ids (as uint32).
 
-    ``shares`` holds the frequencies of all ids, compressed.
+    ``shares`` holds the frequencies and followers of all ids, compressed.
     """
 
     counts: np.ndarray
@@ -136,7 +149,8 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     shares = frequencies(ids)
     starts = (np.cumsum(shares) - shares).astype(np.uint64)
     sizes = shares.astype(np.uint64)
-    model = Predictor(blocks)
+    follows = followers(ids)
+    model = Predictor(blocks, follows)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     out, used = np.zeros((blocks, width + 2), np.uint64), np.zeros(blocks, np.int64)
     for now in np.ascontiguousarray(table.T):
@@ -147,7 +161,9 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
         np.copyto(symbol, ORDER_2, where=second)
         # A predicted id takes the whole range that is left to it.
         start, size = starts.take(now), sizes.take(now)
-        start[first | second], size[first | second] = 0, 1 << SHARE_BITS
+        hit = first | second
+        np.copyto(start, 0, where=hit)
+        np.copyto(size, 1 << SHARE_BITS, where=hit)
         begin, share = model.bounds(mixed, symbol)
         span >>= _SCALE
         shift = span * begin
@@ -172,7 +188,7 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     for place in range(out.shape[1] - 1, 0, -1):  # carries ripple towards the first word
         out[:, place - 1] += out[:, place] >> _WORD
     inside = np.arange(out.shape[1]) < used[:, None]
-    return Coded(counts, used, _checks(table, counts), (out[inside] & _LOW_WORD).astype("<u4").tobytes(), zlib.compress(shares.astype("<u4").tobytes()))
+    return Coded(counts, used, _checks(table, counts), (out[inside] & _LOW_WORD).astype("<u4").tobytes(), zlib.compress(np.stack([shares, follows]).astype("<u4").tobytes()))
 
 
 def decode(coded: Coded) -> np.ndarray:
@@ -184,13 +200,13 @@ def decode(coded: Coded) -> np.ndarray:
     words = np.zeros((blocks, int(coded.words.max()) + 2), np.uint64)
     words[np.arange(words.shape[1]) < coded.words[:, None]] = np.frombuffer(coded.payload, "<u4")
     try:
-        shares = np.frombuffer(zlib.decompress(coded.shares), "<u4")
+        shares, follows = np.frombuffer(zlib.decompress(coded.shares), "<u4").astype(np.int64).reshape(2, -1)
     except zlib.error as error:
         raise ValueError("the frequencies of token ids are damaged") from error
     starts, sizes = (np.cumsum(shares) - shares).astype(np.uint64), shares.astype(np.uint64)
     known = np.repeat(np.arange(len(shares)), shares)
     last = np.uint64(len(known) - 1)
-    model = Predictor(blocks)
+    model = Predictor(blocks, follows)
     value, used = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
     span = np.full(blocks, (1 << 64) - 1, np.uint64)
     table = np.zeros((width, blocks), np.int64)
@@ -210,7 +226,8 @@ def decode(coded: Coded) -> np.ndarray:
         for kind, seen in ((ORDER_1, model.seen_1), (ORDER_2, model.seen_2)):
             hit = symbol == kind
             np.copyto(now, seen & MAX_ID, where=hit)
-            start[hit], size[hit] = 0, 1 << SHARE_BITS
+            np.copyto(start, 0, where=hit)
+            np.copyto(size, 1 << SHARE_BITS, where=hit)
         value -= span * start
         span *= size
         table[step] = now
