@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from telemetra.llm.text import NON_SPACE, Words, buffers, chunks
+from telemetra.sources.tables import stage
 
 STATISTICS = (
     "upper_share", "digit_share", "symbol_share", "bang_share", "stop_share", "comma_share", "line_share", "non_ascii_share",
@@ -150,7 +151,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     agree. Labels that are null, or whose document is missing, are not used.
     """
     marked = labels.where(F.col(label).isNotNull()).select(doc_id, F.col(label).cast("double").alias("label"))
-    rows = documents.join(marked, doc_id).orderBy(F.xxhash64(doc_id), doc_id, "label").select("statistics", "label").limit(sample).collect()
+    labelled = stage(documents.join(marked, doc_id).select(F.xxhash64(doc_id).alias("hash"), F.col(doc_id).alias("id"), "statistics", "label"))
+    ids = labelled.agg(F.approx_count_distinct("hash", 0.01)).first()[0]
+    if ids > 2 * sample:
+        # A quarter more ids than needed pass, so that tasks together send little more than the sample.
+        labelled = labelled.where(F.col("hash") < int(-(2**63) + 2**64 * 1.25 * sample / ids))
+    rows = labelled.orderBy("hash", "id", "label").select("statistics", "label").limit(sample).collect()
     table = np.array([r[0] for r in rows], np.float32).reshape(len(rows), len(STATISTICS))
     return fit(table, np.array([r[1] for r in rows]))
 
