@@ -8,10 +8,14 @@ import uuid
 from datetime import date, datetime
 from urllib.parse import urlparse
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from telemetra.operators import envelope
 from telemetra.operators import webhooks as W
 from telemetra.plans import lake_health, report_analytics, roster, webhook_bronze
 from telemetra.sources.raw import AUDIT_OBJECTS, WEBHOOK_DELIVERIES, webhook_bronze_files, with_file_lineage
+from telemetra.sources.tables import stage
 from telemetra.streaming import jobs as streams
 from tests.test_audit import gz, obj
 from tests.test_reports import _USAGE_SCHEMA, _usage_row
@@ -111,3 +115,16 @@ def test_report_and_audit_streams_take_in_what_is_new(spark, scratch_dir):
 
     reject = ("missing_event_timestamp", 1)
     assert audited("a") == (["a"], [reject]) and audited("b") == (["a", "b"], [reject] * 2)
+
+
+def test_staged_frames_hand_long_rows_to_python_in_bounded_batches(spark):
+    @F.pandas_udf("bigint")
+    def handed(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 300, 1, 1).select(F.repeat(F.col("id").cast("string"), 40_000).alias("text"))
+    found = stage(rows.select(handed("text").alias("characters"))).agg(F.count("*"), F.max("characters")).first()
+    assert found[0] == 300 and found[1] <= 5_000_000
+    assert spark.conf.get(setting) == before
