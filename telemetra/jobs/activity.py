@@ -18,6 +18,8 @@ from telemetra.operators import webhooks as W
 from telemetra.sources.tables import beside_stored, ensure_database, ensure_table, overwrite_partitions, replace_rows, stage
 
 COUNTED, HOURLY = "counted_deliveries", "event_activity_hourly"
+# Up to so many arrived rows have their ids broadcast to find what is stored of them; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 #: Ordered as structs: of several copies of a delivery the last received counts, then the greatest path.
 COPY = (
@@ -74,7 +76,10 @@ def refresh(arrived: DataFrame, arrival: str, database: str) -> None:
             F.max("payload_sha256").alias("greatest_sha"), F.max(latest).alias("latest"),
         ).alias("brought")
     )
-    matched = beside_stored(brought, spark.table(counted), "delivery_id", ("arrivals", "event_hour", "day"))
+    # Most stored deliveries are of no concern to one day's: they are left out where they are read, before the shuffle of the join.
+    ids = arrived.select("delivery_id")
+    known = spark.table(counted).join(F.broadcast(ids) if arrived.count() <= BROADCAST_ROWS else ids, "delivery_id", "left_semi")
+    matched = beside_stored(brought, known, "delivery_id", ("arrivals", "event_hour", "day"))
     others = F.filter("_stored_arrivals", lambda a: a.arrival != arrival)
     merged = matched.withColumn("arrivals", F.when(F.col("_stored_arrivals").isNull(), F.array("brought")).otherwise(F.concat(others, F.array("brought"))))
     changed = merged.select(
