@@ -21,7 +21,9 @@ def normalize(objects: DataFrame, bronze_path: str | None = None, quarantine_pat
 
     Returns (bronze rows, quarantine rows), both read back from staged output.
     """
-    normalized = stage(AU.normalize_records(AU.decode_objects(objects)))
+    # Objects are compressed, so that few of them fill a file: dealt out anew, they occupy every core.
+    tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    normalized = stage(AU.normalize_records(AU.decode_objects(AU.select_objects(objects).repartition(tasks))))
     bronze = AU.bronze_rows(normalized)
     quarantine = AU.quarantine_rows(normalized)
     if bronze_path:
