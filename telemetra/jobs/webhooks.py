@@ -91,21 +91,26 @@ def refine(
     spark = bronze.sparkSession
     ensure_tables(spark, database)
     labelled = stage(W.label_deliveries(bronze, run_id, now, families=tuple(FAMILY_TABLES)))
-    # The per-id aggregate feeds the canonical rows, the conflicts and the counts: compute it once.
-    first = W.split_batch(labelled)
-    split = W.BatchSplit(per_id=stage(first.per_id), valid=first.valid)
     events_table = f"`{database}`.events"
-    survivors = split.canonical.withColumn(PARTITION, F.to_date("received_at"))
-    # The one look at the stored events: it settles conflicts, recency and the days to rewrite.
-    matched = stage(beside_stored(survivors, spark.table(events_table), "delivery_id", EVENT_STATE))
-    accepted, target_rejects = W.target_conflicts(matched)
+    split = W.split_batch(labelled)
+    # The one shuffle by delivery id: it finds conflicts within the batch and the stored event of each id,
+    # and so settles the counts, recency and the days to rewrite. Payloads are stored once, not once a step.
+    per_id = beside_stored(split.per_id, spark.table(events_table), "delivery_id", EVENT_STATE)
+    settled = stage(
+        per_id.select(
+            "_row.*", "_rows", (F.col("_min_sha") != F.col("_max_sha")).alias("_conflicting"),
+            *[f"_stored_{c}" for c in ("delivery_id", *EVENT_STATE)],
+        ).withColumn(PARTITION, F.to_date("received_at"))
+    )
+    accepted, target_rejects = W.target_conflicts(settled.where(~F.col("_conflicting")))
     invalid = labelled.where(F.col("reason").isNotNull()).select(*W.EVENT_COLUMNS, "reason")
-    rejected = invalid.unionByName(split.conflicts.select(*W.EVENT_COLUMNS, "reason")).unionByName(
+    conflicts = W.batch_conflicts(split.valid, settled.where("_conflicting"))
+    rejected = invalid.unionByName(conflicts.select(*W.EVENT_COLUMNS, "reason")).unionByName(
         target_rejects.select(*W.EVENT_COLUMNS, "reason")
     )
     quarantine = stage(W.quarantine_rows(rejected, now).withColumn(PARTITION, F.to_date("quarantined_at")))
 
-    counts = _counts(labelled, split, target_rejects, quarantine, accepted)
+    counts = _counts(labelled, settled, target_rejects, quarantine, accepted)
     upsert(f"`{database}`.quarantined_events", quarantine, "quarantine_id", PARTITION)
     fresh = accepted.where(F.col("_stored_delivery_id").isNull() | newer_delivery(accepted))
     replace_rows(events_table, fresh, "delivery_id", PARTITION)
@@ -115,14 +120,14 @@ def refine(
     return counts
 
 
-def _counts(labelled: DataFrame, split: W.BatchSplit, target_rejects: DataFrame, quarantine: DataFrame, accepted: DataFrame) -> DataFrame:
+def _counts(labelled: DataFrame, settled: DataFrame, target_rejects: DataFrame, quarantine: DataFrame, accepted: DataFrame) -> DataFrame:
     spark = labelled.sparkSession
     source = labelled.agg(
         F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid_rows")
     ).first()
-    per_id = split.per_id.agg(
+    per_id = settled.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("valid"),
-        F.coalesce(F.sum(F.when(F.col("_min_sha") != F.col("_max_sha"), F.col("_rows"))), F.lit(0)).alias("conflicts"),
+        F.coalesce(F.sum(F.when(F.col("_conflicting"), F.col("_rows"))), F.lit(0)).alias("conflicts"),
     ).first()
     target = target_rejects.count()
     canonical = accepted.count()
